@@ -120,20 +120,63 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     """Pearson correlation of every ordered pair of numeric columns: ``x, y, corr``.
 
     Each pair uses the rows where both values are present (not NULL or NaN);
-    the result is NULL with fewer than two such rows or a constant column.
-    One aggregation pass computes every pair.
+    the result is NULL with fewer than two such rows or when either column is
+    constant over them. Values are centred on their column mean (a scalar
+    subquery), then one aggregation groups the rows by which columns are
+    present - at most 2^k groups for k columns - and keeps plain sums of the
+    values, squares and cross products, plus each column's min and max. Every
+    pair's correlation is assembled from the groups where both columns are
+    present, so the table is scanned twice whatever the number of pairs.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     clean = df.select(*[_clean_value(c).alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = [F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-            .alias(f"c{i}") for i, (a, b) in enumerate(pairs)]
-    one = clean.agg(*aggs)
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols])
+    centred = clean.select(*[(F.col(c) - means.select(c).scalar()).alias(c) for c in cols])
+    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                for i, c in enumerate(cols)), F.lit(0))
+    z = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols}
+    sums = [F.count("*").alias("n")]
+    for i, a in enumerate(cols):
+        sums += [F.sum(z[a]).alias(f"s{i}"), F.min(a).alias(f"lo{i}"), F.max(a).alias(f"hi{i}")]
+        for j in range(i, len(cols)):
+            sums.append(F.sum(z[a] * z[cols[j]]).alias(f"p{i}_{j}"))
+    groups = centred.groupBy(mask.alias("mask")).agg(*sums)
+
+    def both(i: int, j: int) -> Column:
+        bits = (1 << i) | (1 << j)
+        return (F.col("mask").bitwiseAND(F.lit(bits))) == F.lit(bits)
+
+    out = []
+    for i, a in enumerate(cols):
+        for j in range(i, len(cols)):
+            b = cols[j]
+            sel = both(i, j)
+
+            def tot(c: Column) -> Column:
+                return F.sum(F.when(sel, c))
+
+            n = tot(F.col("n"))
+            sa, sb = tot(F.col(f"s{i}")), tot(F.col(f"s{j}"))
+            saa, sbb = tot(F.col(f"p{i}_{i}")), tot(F.col(f"p{j}_{j}"))
+            sab = tot(F.col(f"p{i}_{j}"))
+            const_a = F.min(F.when(sel, F.col(f"lo{i}"))) == F.max(F.when(sel, F.col(f"hi{i}")))
+            const_b = F.min(F.when(sel, F.col(f"lo{j}"))) == F.max(F.when(sel, F.col(f"hi{j}")))
+            sxx = saa - sa * sa / n
+            syy = sbb - sb * sb / n
+            sxy = sab - sa * sb / n
+            corr = F.when((n >= 2) & ~const_a & ~const_b & (sxx * syy > 0),
+                          F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+            out.append(corr.alias(f"c{i}_{j}"))
+    one = groups.agg(*out)
     cells = []
-    for i, (a, b) in enumerate(pairs):
-        cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"c{i}").alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"c{i}").alias("corr")))
+    for i, a in enumerate(cols):
+        for j in range(i, len(cols)):
+            b = cols[j]
+            cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
+                                  F.col(f"c{i}_{j}").alias("corr")))
+            if a != b:
+                cells.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"),
+                                      F.col(f"c{i}_{j}").alias("corr")))
     return one.select(F.explode(F.array(*cells)).alias("c")).select("c.x", "c.y", "c.corr")
 
 
