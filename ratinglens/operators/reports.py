@@ -133,7 +133,9 @@ def top_rated_per_genre(merged: DataFrame, catalog: DataFrame, n: int = 10) -> D
     partial = (merged.where(F.col("title").isNotNull() & F.col("genres").isNotNull())
                .groupBy("title", "genres")
                .agg(F.sum(r).alias("s"), F.count(r).alias("k"), F.count("*").alias("c")))
-    matches = genre_string_matches(partial, offered_genres(catalog))
+    # Genre strings come from the (small) catalog, not from the rating sums.
+    matches = genre_string_matches(catalog.where(F.col("genres").isNotNull()),
+                                   offered_genres(catalog))
     groups = (partial.join(matches, "genres")
               .groupBy("genre", "title")
               .agg(F.try_divide(F.sum("s"), F.sum("k")).alias("avg_rating"),
