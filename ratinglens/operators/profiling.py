@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ratinglens.operators.ordering import with_running_total
+from ratinglens.session import checkpoint_root, materialize
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -54,61 +55,143 @@ def _clean_value(c: str) -> Column:
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column, value`` with one row per non-NULL, non-NaN cell of ``cols``."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), _clean_value(c).alias("value"))
-                      for c in cols])
-    return (df.select(F.explode(cells).alias("cell"))
-            .select("cell.column", "cell.value")
+    clean = df.select(*[_clean_value(c).alias(c) for c in cols])
+    return (clean.unpivot([], list(cols), "column", "value")
             .where(F.col("value").isNotNull()))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str],
-                    probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Exact quantiles by linear interpolation at position ``p * (n - 1)``.
+def value_counts_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column, value, k``: how often each non-NULL, non-NaN value occurs per column.
 
-    One row per column: ``column, n`` and ``q0, q1, ...`` for ``probs``. The
-    values are first counted per distinct value (partial aggregation), then a
-    distributed running total gives each value's rank range; the quantile
-    neighbours are picked by conditional aggregates. Columns without values
-    give NULL quantiles and ``n`` 0.
+    One pass over ``df`` with partial aggregation; the result is as large as
+    the number of distinct values, usually far smaller than the data.
     """
-    counts = _long_values(df, cols).groupBy("column", "value").agg(F.count("*").alias("k"))
-    ranked = with_running_total(counts, ["column", "value"], weight="k", name="cum")
-    # Running total restarted per column: subtract the total before the column.
-    start = ranked.groupBy("column").agg(
-        F.min(F.col("cum") - F.col("k")).alias("before"),
-        F.sum("k").alias("n"))
-    local = ranked.join(F.broadcast(start), "column").select(
-        "column", "value", "n", (F.col("cum") - F.col("before")).alias("cum"))
-    aggs = []
+    return _long_values(df, cols).groupBy("column", "value").agg(F.count("*").alias("k"))
+
+
+def _lay_out(counts: DataFrame) -> DataFrame:
+    """Counts range-partitioned and sorted by ``column, value``, numbered and checkpointed."""
+    checkpoint_root(counts.sparkSession)
+    return (counts.orderBy("column", "value")
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_rowid", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
+def _quantiles_from_counts(laid_out: DataFrame, cols: Sequence[str],
+                           probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from laid-out ``column, value, k`` rows (see :func:`exact_quantiles`)."""
+    spark = laid_out.sparkSession
+    # One row per (partition, column): bounded by partitions x columns.
+    blocks = laid_out.groupBy("_part", "column").agg(F.sum("k").alias("block"))
+    before = Window.partitionBy("column").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "_part", "column", "block",
+        F.coalesce(F.sum("block").over(before), F.lit(0)).alias("start"),
+        F.sum("block").over(Window.partitionBy("column")).alias("n"))
+    # Target ranks: the two neighbours of position p * (n - 1), 1-based.
+    targets = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)
-        lo_rank = F.floor(pos) + 1          # 1-based ranks of the two neighbours
-        hi_rank = F.least(lo_rank + 1, F.col("n"))
-        aggs += [F.min(F.when(F.col("cum") >= lo_rank, F.col("value"))).alias(f"lo{i}"),
-                 F.min(F.when(F.col("cum") >= hi_rank, F.col("value"))).alias(f"hi{i}"),
-                 F.first(pos - F.floor(pos)).alias(f"fr{i}")]
-    picked = local.groupBy("column", "n").agg(*aggs)
-    out = [F.col("column"), F.col("n")]
-    for i in range(len(probs)):
-        lo, hi, fr = F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"fr{i}")
-        out.append(F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)).alias(f"q{i}"))
-    present = picked.select(*out)
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    filled = [F.col("column"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")] + [
-        F.col(f"q{i}") for i in range(len(probs))]
-    return names.join(present, "column", "left").select(*filled)
-
-
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per numeric column."""
+        lo = F.floor(pos) + 1
+        targets += [F.struct(F.lit(i).alias("q"), F.lit("lo").alias("side"), lo.alias("rank"),
+                             (pos - F.floor(pos)).alias("frac")),
+                    F.struct(F.lit(i).alias("q"), F.lit("hi").alias("side"),
+                             F.least(lo + 1, F.col("n")).alias("rank"),
+                             (pos - F.floor(pos)).alias("frac"))]
+    per_column = blocks.select("column", "n").distinct()
+    wanted = per_column.select("column", "n", F.explode(F.array(*targets)).alias("t")).select(
+        "column", "n", "t.*")
+    # The block holding each target rank; only those blocks are scanned row by row.
+    located = wanted.join(F.broadcast(blocks.drop("n")), "column").where(
+        (F.col("rank") > F.col("start")) & (F.col("rank") <= F.col("start") + F.col("block")))
+    needed = located.select("_part", "column").distinct()
+    inside = Window.partitionBy("_part", "column").orderBy("_rowid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = (laid_out.join(F.broadcast(needed), ["_part", "column"])
+            .withColumn("cum", F.sum("k").over(inside)))
+    hits = (rows.join(F.broadcast(located.select("_part", "column", "q", "side", "rank", "start",
+                                                 "frac", "n")), ["_part", "column"])
+            .where(F.col("start") + F.col("cum") >= F.col("rank"))
+            .groupBy("column", "n", "q", "side", "frac").agg(F.min("value").alias("v")))
+    picked = hits.groupBy("column", "n", "q", "frac").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi"))
+    value = F.when(F.col("frac") == 0, F.col("lo")).otherwise(
+        F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo")))
+    wide = picked.groupBy("column", "n").agg(
+        *[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))])
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(wide, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        *[F.col(f"q{i}") for i in range(len(probs))])
+
+
+# Most distinct values per column for which one task may hold them all while
+# computing exact quantiles with Spark's ``percentile``; above it the
+# distributed path runs.
+PERCENTILE_BUFFER_LIMIT = 2_000_000
+
+
+def _quantiles(counts: DataFrame, cols: Sequence[str], probs: Sequence[float],
+               buffer_limit: int) -> DataFrame:
+    """Exact quantiles from checkpointed ``column, value, k`` counts.
+
+    When every column has at most ``buffer_limit`` distinct values (checked
+    on the counts), ``percentile`` with the counts as frequencies does it in
+    one aggregation; otherwise :func:`_quantiles_from_counts` does it without
+    gathering a column's values anywhere.
+    """
+    widest = counts.groupBy("column").count().agg(F.max("count")).first()[0] or 0
+    if widest > buffer_limit:
+        return _quantiles_from_counts(_lay_out(counts), cols, probs)
+    qs = counts.groupBy("column").agg(
+        F.sum("k").alias("n"),
+        F.percentile(F.col("value"), list(probs), F.col("k")).alias("qs"))
+    names = counts.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(qs, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        *[F.col("qs")[i].alias(f"q{i}") for i in range(len(probs))])
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str],
+                    probs: Sequence[float] = (0.25, 0.5, 0.75),
+                    buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+    """Exact quantiles by linear interpolation at position ``p * (n - 1)``.
+
+    One row per column: ``column, n`` and ``q0, q1, ...`` for ``probs``; a
+    column without values gives ``n`` 0 and NULL quantiles. Values are
+    counted per distinct value first. Columns with few distinct values use
+    ``percentile`` over the counts; otherwise the counts are range-partitioned
+    in value order and checkpointed, block totals per partition locate the
+    partition holding each wanted rank, and only those partitions get a
+    running count, so no task ever holds all distinct values of a column.
+    """
+    counts = materialize(value_counts_by_column(df, cols))
+    return _quantiles(counts, list(cols), probs, buffer_limit)
+
+
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
+                     buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
+
+    The data is read once, into per-value counts; the moments and the
+    quartiles are computed from those counts.
+    """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    moments = (_long_values(df, cols).groupBy("column").agg(
-        F.count("*").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max")))
-    quarts = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    counts = materialize(value_counts_by_column(df, cols))
+    k, v = F.col("k"), F.col("value")
+    first = counts.groupBy("column").agg(
+        F.sum(k).alias("count"), (F.sum(k * v) / F.sum(k)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    centred = counts.join(F.broadcast(first.select("column", "mean")), "column").groupBy(
+        "column").agg(F.sum(k * F.pow(v - F.col("mean"), 2)).alias("ss"))
+    moments = first.join(centred, "column").select(
+        "column", "count", "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max")
+    quarts = _quantiles(counts, cols, (0.25, 0.5, 0.75), buffer_limit)
     return quarts.join(moments, "column", "left").select(
         "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min",
@@ -204,28 +287,34 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
-def boxplot_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers within ``whis`` IQR, outlier count and ``n``, as one row."""
-    q = exact_quantiles(df, [col], (0.25, 0.5, 0.75)).select(
+def boxplot_stats(df: DataFrame, col: str, whis: float = 1.5,
+                  buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+    """Quartiles, whiskers within ``whis`` IQR, outlier count and ``n``, as one row.
+
+    The column is read once into per-value counts; quartiles, whiskers and the
+    outlier count all come from those counts.
+    """
+    counts = materialize(value_counts_by_column(df, [col]))
+    q = _quantiles(counts, [col], (0.25, 0.5, 0.75), buffer_limit).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q1 = q.select("q1").scalar()
     q3 = q.select("q3").scalar()
     iqr = q3 - q1
     low_fence = q1 - F.lit(whis) * iqr
     high_fence = q3 + F.lit(whis) * iqr
-    v = F.col("v")
-    values = df.select(_clean_value(col).alias("v")).where(v.isNotNull())
-    whiskers = values.agg(
+    v, k = F.col("value"), F.col("k")
+    whiskers = counts.agg(
         F.min(F.when(v >= low_fence, v)).alias("low_whisker"),
         F.max(F.when(v <= high_fence, v)).alias("high_whisker"),
-        F.count("*").alias("n"))
+        F.sum(k).alias("n"))
     lw = whiskers.select("low_whisker").scalar()
     hw = whiskers.select("high_whisker").scalar()
-    outliers = values.agg(F.count_if((v < lw) | (v > hw)).alias("outliers"))
+    outliers = counts.agg(F.coalesce(F.sum(F.when((v < lw) | (v > hw), k)), F.lit(0))
+                          .cast("bigint").alias("outliers"))
     return (q.select("q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
             .select("*", lw.alias("low_whisker"), hw.alias("high_whisker"),
                     outliers.select("outliers").scalar().alias("outliers"),
-                    whiskers.select("n").scalar().alias("n")))
+                    F.coalesce(whiskers.select("n").scalar(), F.lit(0)).cast("bigint").alias("n")))
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

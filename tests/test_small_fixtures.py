@@ -145,3 +145,22 @@ def test_event_validation_reasons(spark):
     ranged = df.select("i", check_event("v", range_check=True).alias("e")).orderBy("i").collect()
     assert ranged[5].e.reason == "out_of_range"
     assert ranged[1].e.rating == 4.0 and ranged[1].e.userId == 1
+
+
+def test_distributed_quantiles_match_the_bounded_path(spark):
+    # Force the path that never gathers a column's values, with several sort ranges.
+    rows = [(float(i % 997), float(i % 13) if i % 7 else None) for i in range(6000)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(6)
+    fast = profiling.describe_numeric(df).orderBy("column").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        slow = profiling.describe_numeric(df, buffer_limit=0).orderBy("column").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for f, s in zip(fast, slow):
+        assert f.column == s.column and f["count"] == s["count"]
+        for name in ("q25", "q50", "q75", "mean", "std", "min", "max"):
+            assert f[name] == pytest.approx(s[name], rel=1e-12)
+    box_fast = profiling.boxplot_stats(df, "b").first()
+    box_slow = profiling.boxplot_stats(df, "b", buffer_limit=0).first()
+    assert tuple(box_fast) == tuple(box_slow)
