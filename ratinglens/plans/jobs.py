@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -57,11 +58,15 @@ def run_reports(catalog: DataFrame, ratings: DataFrame, out_dir: str) -> DataFra
     ratings = ratings.select("userId", "movieId", "rating", "timestamp").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = {}
-        for name, (frame, order) in report_frames(catalog, ratings).items():
-            path = f"{out_dir}/{name}"
-            write_report(frame, path, order)
-            paths[name] = path
+        frames = report_frames(catalog, ratings)
+        paths = {name: f"{out_dir}/{name}" for name in frames}
+        # The reports are small and independent: submit their jobs together so
+        # the cluster runs them side by side instead of one after another.
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            done = [pool.submit(write_report, frame, paths[name], order)
+                    for name, (frame, order) in frames.items()]
+            for future in done:
+                future.result()
     finally:
         catalog.unpersist()
         ratings.unpersist()
