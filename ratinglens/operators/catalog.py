@@ -92,6 +92,24 @@ def movies_in_genre(catalog: DataFrame, genre: str = "Action") -> DataFrame:
     return lines.where(F.col("substring_match") | F.col("token_match"))
 
 
+def filter_genre(df: DataFrame, genre: str, match: str = "substring") -> DataFrame:
+    """Rows whose ``genres`` match ``genre``; case-sensitive, NULL never matches.
+
+    ``match`` is ``"substring"`` (``Live-Action`` matches ``Action``),
+    ``"token"`` (one pipe-separated piece equals it) or ``"regex"`` (a Java
+    regular expression found anywhere in the string).
+    """
+    if match == "substring":
+        cond = has_genre_substring("genres", genre)
+    elif match == "token":
+        cond = has_genre_token("genres", genre)
+    elif match == "regex":
+        cond = F.col("genres").rlike(genre)
+    else:
+        raise ValueError(f"unknown genre match mode: {match}")
+    return df.where(F.coalesce(cond, F.lit(False)))
+
+
 def first_id_per_title(catalog: DataFrame) -> DataFrame:
     """``title, movieId``: the lowest id of every exact title."""
     return catalog.groupBy("title").agg(F.min("movieId").alias("movieId"))

@@ -51,17 +51,30 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.select("userId", "movieId")
 
 
+def exclude_rated(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Candidate ``pairs`` the user has not rated (an anti-join on user and movie)."""
+    return pairs.join(rated_pairs(ratings), ["userId", "movieId"], "left_anti")
+
+
 def split_ratings(cleaned: DataFrame, train_percent: int = SPLIT_TRAIN_PERCENT,
                   seed: int = SPLIT_SEED,
-                  min_rows: int = MIN_ROWS_FOR_SPLIT) -> DataFrame:
-    """Tag every cleaned row ``part`` = ``train`` or ``test`` by the pair hash.
-
-    The split is repeatable: it depends only on the ids and the seed. With
-    fewer than ``min_rows`` rows every row is training data; the row count
-    enters as a scalar subquery, so the operator stays lazy.
+                  min_rows: int = MIN_ROWS_FOR_SPLIT, method: str = "hash") -> DataFrame:
+    """Tag every cleaned row ``part`` = ``train`` or ``test``.
+
+    ``method="hash"`` (the default) is repeatable: it depends only on the ids
+    and the seed. ``method="random"`` draws a seeded uniform number per row,
+    like ``randomSplit``, and depends on the input's partitioning. With fewer
+    than ``min_rows`` rows every row is training data; the row count enters
+    as a scalar subquery, so the operator stays lazy.
     """
     n = cleaned.select(F.count("*")).scalar()
-    train = is_training("userId", "movieId", train_percent, seed) | (n < F.lit(min_rows))
+    if method == "hash":
+        in_train = is_training("userId", "movieId", train_percent, seed)
+    elif method == "random":
+        in_train = F.rand(seed) < F.lit(train_percent / 100.0)
+    else:
+        raise ValueError(f"unknown split method: {method}")
+    train = in_train | (n < F.lit(min_rows))
     return cleaned.withColumn("part", F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 

@@ -32,6 +32,13 @@ def merge_ratings(ratings: DataFrame, catalog: DataFrame,
     ).select("userId", "movieId", "rating", "timestamp", "title", "genres", "year")
 
 
+def register_views(catalog: DataFrame, ratings: DataFrame) -> None:
+    """Expose ``movies`` (with ``year``), ``ratings`` and ``merged`` to ``spark.sql``."""
+    with_year(catalog_lines(catalog)).createOrReplaceTempView("movies")
+    ratings.createOrReplaceTempView("ratings")
+    merge_ratings(ratings, catalog).createOrReplaceTempView("merged")
+
+
 def total_movies(catalog: DataFrame) -> DataFrame:
     """``total_movies``: number of distinct catalog lines."""
     return catalog_lines(catalog).agg(F.count("*").alias("total_movies"))

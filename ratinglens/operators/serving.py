@@ -65,6 +65,17 @@ def decode_store(store: DataFrame) -> DataFrame:
             .select("userId", "position", "movieId", "score"))
 
 
+def lookup_recommendations(store: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored lists of the given ``userId`` rows: ``userId, position, movieId, score``.
+
+    Each user reads the record keyed exactly ``user:<userId>``; a user
+    without a record gets no rows.
+    """
+    keys = users.select("userId", serving_key("userId").alias("storeKey")).distinct()
+    entries = _entries(store.join(keys.select("storeKey"), "storeKey", "left_semi"))
+    return entries.join(keys, "storeKey").select("userId", "position", "movieId", "score")
+
+
 def first_entries(entries: DataFrame, key: str) -> DataFrame:
     """Entries with a repeated movie of the same list dropped (first position wins)."""
     first = F.min(F.struct("position", "score"))

@@ -164,3 +164,32 @@ def test_distributed_quantiles_match_the_bounded_path(spark):
     box_fast = profiling.boxplot_stats(df, "b").first()
     box_slow = profiling.boxplot_stats(df, "b", buffer_limit=0).first()
     assert tuple(box_fast) == tuple(box_slow)
+
+
+def test_genre_match_modes_and_views(spark, small):
+    movies, ratings = small
+    def ids(df):
+        return sorted(r.movieId for r in df.collect())
+
+    assert ids(cat.filter_genre(movies, "Action")) == [1, 3, 6]
+    assert ids(cat.filter_genre(movies, "Noir", "token")) == []
+    assert ids(cat.filter_genre(movies, "^Comedy", "regex")) == [4, 5]
+    reports.register_views(movies, ratings)
+    assert spark.sql("SELECT count(*) FROM merged WHERE title IS NULL").first()[0] == 1
+    assert spark.sql("SELECT year FROM movies WHERE movieId = 5").first()[0] == 2001
+
+
+def test_lookup_and_exclusion(spark, small):
+    from ratinglens.operators import serving
+    _, ratings = small
+    # Made-up store records for the test.
+    store = spark.createDataFrame([("user:1", '[{"movieId": 5, "rating": 4.5}]'),
+                                   ("user:2", "not json")], "storeKey string, storeValue string")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "userId bigint")
+    got = [tuple(r) for r in serving.lookup_recommendations(store, users).collect()]
+    assert got == [(1, 1, 5, 4.5)]
+    pairs = spark.createDataFrame([(1, 1), (1, 5), (4, 5)], "userId bigint, movieId bigint")
+    left = sorted(tuple(r) for r in cleaning.exclude_rated(pairs, ratings).collect())
+    assert left == [(1, 5)]
+    parts = cleaning.split_ratings(ratings, method="random", min_rows=1)
+    assert parts.count() == 10
