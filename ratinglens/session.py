@@ -25,6 +25,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (the current rating per user and movie) lives in RocksDB
+    # on local disk, not on the JVM heap, and commits as changelogs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Remove checkpoint files once the DataFrame that made them is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
