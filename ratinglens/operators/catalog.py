@@ -13,6 +13,7 @@ from ratinglens.functions.titles import (
     genre_list, has_genre_substring, has_genre_token, search_title,
     year_first_match, year_from_suffix,
 )
+from ratinglens.operators.joins import dimension_join
 from ratinglens.operators.ordering import with_running_total
 from ratinglens.schemas import PLACEHOLDER_POSTER
 from ratinglens.sources.tables import catalog_lines
@@ -116,10 +117,14 @@ def first_id_per_title(catalog: DataFrame) -> DataFrame:
 
 
 def resolve_titles(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Map each post's exact title to the lowest matching movie id (NULL if none)."""
+    """Map each post's exact title to the lowest matching movie id (NULL if none).
+
+    One default title draws a large share of posts, so the title table is
+    joined as a dimension (broadcast under a checked bound).
+    """
     ids = first_id_per_title(catalog.where(F.col("title").isNotNull()))
-    return submissions.select("submissionId", "title").join(ids, "title", "left").select(
-        "submissionId", "title", "movieId")
+    return dimension_join(submissions.select("submissionId", "title"), ids, "title", "left",
+                          size_source=catalog).select("submissionId", "title", "movieId")
 
 
 def best_poster_per_key(posters: DataFrame) -> DataFrame:

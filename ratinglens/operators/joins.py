@@ -13,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension sent to every executor: a few million short rows stay
-# well inside the default broadcast size limits.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension sent to every executor. Catalog rows are about 100 bytes,
+# so the bound keeps a broadcast near 50 MB: cheap to ship to a thousand
+# executors and far below Spark's broadcast size limit.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (one count, or a metadata read)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows.
+
+    On a plain Parquet scan the count reads only the files' footers.
+    """
+    return df.count() <= limit
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",

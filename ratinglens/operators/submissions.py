@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratinglens.functions.events import encode_rating_event
 from ratinglens.functions.ratings import epoch_seconds, is_half_star
 from ratinglens.operators.catalog import first_id_per_title
+from ratinglens.operators.joins import dimension_join
 
 # Range of user ids the rating form accepts.
 MIN_FORM_USER = 1
@@ -31,7 +32,7 @@ def check_submissions(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     ``bad_rating`` and ``unknown_title``.
     """
     ids = first_id_per_title(catalog.where(F.col("title").isNotNull()))
-    posts = submissions.join(ids, "title", "left")
+    posts = dimension_join(submissions, ids, "title", "left", size_source=catalog)
     user, rating = F.col("userId"), F.col("rating")
     reason = (F.when(user.isNull() | F.col("title").isNull() | rating.isNull(), F.lit(NULL_FIELD))
               .when((user < MIN_FORM_USER) | (user > MAX_FORM_USER), F.lit(BAD_USER))

@@ -34,6 +34,19 @@ def test_catalog_broadcast_under_bound(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_catalog_shuffled_above_bound(spark, sf001):
+    from ratinglens.operators import reports
+    from ratinglens.sources import tables as t
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = reports.merge_ratings(t.rating_history(spark, sf001), t.movie_catalog(spark, sf001),
+                                       max_broadcast_rows=10)
+        plan = merged._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
 @pytest.mark.parametrize("name", ["recommend_unseen", "top_rated_per_genre", "stale_store_keys"])
 def test_no_cross_products(spark, sf001, name):
     plan = _plan(getattr(queries, name)(spark, sf001))
