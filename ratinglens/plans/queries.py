@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.functions.events import decode_rating_events, encode_rating_event
+from ratinglens.operators import activity
 from ratinglens.operators import catalog as cat
 from ratinglens.operators import cleaning, profiling, recommend, reports, serving
 from ratinglens.operators import submissions as subs
@@ -402,6 +403,26 @@ def live_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
+# ----------------------------------------------------------------- activity
+
+def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty catalog movies with the most ratings."""
+    return activity.most_rated_movies(t.rating_history(spark, data_dir),
+                                      t.movie_catalog(spark, data_dir), 20)
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume and mean rating per genre."""
+    return activity.genre_rating_stats(t.rating_history(spark, data_dir),
+                                       t.movie_catalog(spark, data_dir))
+
+
+def ratings_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete ratings per calendar month, for the history and the log."""
+    return activity.ratings_per_month(t.rating_history(spark, data_dir),
+                                      t.rating_log(spark, data_dir))
+
+
 def entry_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report: best-rated Action titles."""
     return top_rated_action(spark, data_dir)
