@@ -22,7 +22,9 @@ from ratinglens.session import work_dir
 from ratinglens.sources import tables as t
 from ratinglens.sources.rating_log import append_rating_log, read_rating_log
 from ratinglens.sources.store import read_store_table, write_store_table
-from ratinglens.streaming.ingest import IngestPaths, read_rating_stream, run_ingest
+from ratinglens.streaming.ingest import (
+    IngestPaths, follow_folder, read_rating_stream, run_ingest,
+)
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
@@ -364,9 +366,14 @@ def validate_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rating_events(t.rating_stream(spark, data_dir), range_check=True)
 
 
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The stored topic is one table file of the data folder.
+    return read_rating_stream(spark, data_dir, file_glob="rating_stream.parquet")
+
+
 def _ingest(spark: SparkSession, data_dir: str) -> IngestPaths:
     paths = IngestPaths.under(work_dir(spark, "ingest"))
-    run_ingest(read_rating_stream(spark, t.rating_stream_path(data_dir)), paths)
+    run_ingest(_topic(spark, data_dir), paths)
     return paths
 
 
@@ -385,9 +392,9 @@ def quarantine_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating per user and movie after merging the log and the topic."""
     root = work_dir(spark, "current-ratings")
-    log_stream = (spark.readStream.schema(t.rating_log(spark, data_dir).schema)
-                  .option("pathGlobFilter", "rating_log.parquet").parquet(data_dir))
-    query = start_current_ratings(read_rating_stream(spark, t.rating_stream_path(data_dir)),
+    log_stream = follow_folder(spark, data_dir, t.rating_log(spark, data_dir).schema,
+                               file_glob="rating_log.parquet")
+    query = start_current_ratings(_topic(spark, data_dir),
                                   log_stream, f"{root}/table", f"{root}/checkpoint",
                                   available_now=True)
     query.awaitTermination()
@@ -396,7 +403,7 @@ def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "live-distribution")
-    query = start_rating_distribution(read_rating_stream(spark, t.rating_stream_path(data_dir)),
+    query = start_rating_distribution(_topic(spark, data_dir),
                                       f"{root}/table", f"{root}/checkpoint",
                                       available_now=True)
     query.awaitTermination()
