@@ -65,7 +65,9 @@ def epoch_month(ts: str = "timestamp") -> F.Column:
     """``yyyy-MM`` (UTC) of an epoch value; milliseconds are recognised, 0 or less is NULL."""
     t = F.col(ts)
     seconds = F.when(t >= MILLISECOND_EPOCH_FLOOR, F.floor(t / 1000)).otherwise(t)
-    return F.when(t > 0, F.date_format(F.timestamp_seconds(seconds), "yyyy-MM"))
+    # Through the epoch day (a DATE), so the session time zone plays no part.
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.when(t > 0, F.date_format(day, "yyyy-MM"))
 
 
 def ratings_per_month(history: DataFrame, log: DataFrame) -> DataFrame:

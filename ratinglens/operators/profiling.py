@@ -271,9 +271,9 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     subquery, so the values are never joined to a one-row table.
     """
     values = df.select(_clean_value(col).alias("v")).where(F.col("v").isNotNull())
-    bounds = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-    mn = bounds.select("mn").scalar()
-    mx = bounds.select("mx").scalar()
+    # One scalar subquery for both bounds; its repeated uses are computed once.
+    bounds = values.agg(F.struct(F.min("v").alias("mn"), F.max("v").alias("mx"))).scalar()
+    mn, mx = bounds["mn"], bounds["mx"]
     lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
     hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
     width = (hi - lo) / bins
@@ -297,24 +297,23 @@ def boxplot_stats(df: DataFrame, col: str, whis: float = 1.5,
     counts = materialize(value_counts_by_column(df, [col]))
     q = _quantiles(counts, [col], (0.25, 0.5, 0.75), buffer_limit).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    q1 = q.select("q1").scalar()
-    q3 = q.select("q3").scalar()
+    quartiles = q.select(F.struct("q1", "q3")).scalar()
+    q1, q3 = quartiles["q1"], quartiles["q3"]
     iqr = q3 - q1
     low_fence = q1 - F.lit(whis) * iqr
     high_fence = q3 + F.lit(whis) * iqr
     v, k = F.col("value"), F.col("k")
-    whiskers = counts.agg(
+    whiskers = counts.agg(F.struct(
         F.min(F.when(v >= low_fence, v)).alias("low_whisker"),
         F.max(F.when(v <= high_fence, v)).alias("high_whisker"),
-        F.sum(k).alias("n"))
-    lw = whiskers.select("low_whisker").scalar()
-    hw = whiskers.select("high_whisker").scalar()
+        F.sum(k).alias("n"))).scalar()
+    lw, hw = whiskers["low_whisker"], whiskers["high_whisker"]
     outliers = counts.agg(F.coalesce(F.sum(F.when((v < lw) | (v > hw), k)), F.lit(0))
                           .cast("bigint").alias("outliers"))
     return (q.select("q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
             .select("*", lw.alias("low_whisker"), hw.alias("high_whisker"),
                     outliers.select("outliers").scalar().alias("outliers"),
-                    F.coalesce(whiskers.select("n").scalar(), F.lit(0)).cast("bigint").alias("n")))
+                    F.coalesce(whiskers["n"], F.lit(0)).cast("bigint").alias("n")))
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
