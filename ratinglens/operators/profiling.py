@@ -224,43 +224,42 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
         for j in range(i, len(cols)):
             sums.append(F.sum(z[a] * z[cols[j]]).alias(f"p{i}_{j}"))
     groups = centred.groupBy(mask.alias("mask")).agg(*sums)
-
-    def both(i: int, j: int) -> Column:
-        bits = (1 << i) | (1 << j)
-        return (F.col("mask").bitwiseAND(F.lit(bits))) == F.lit(bits)
-
-    out = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            sel = both(i, j)
-
-            def tot(c: Column) -> Column:
-                return F.sum(F.when(sel, c))
-
-            n = tot(F.col("n"))
-            sa, sb = tot(F.col(f"s{i}")), tot(F.col(f"s{j}"))
-            saa, sbb = tot(F.col(f"p{i}_{i}")), tot(F.col(f"p{j}_{j}"))
-            sab = tot(F.col(f"p{i}_{j}"))
-            const_a = F.min(F.when(sel, F.col(f"lo{i}"))) == F.max(F.when(sel, F.col(f"hi{i}")))
-            const_b = F.min(F.when(sel, F.col(f"lo{j}"))) == F.max(F.when(sel, F.col(f"hi{j}")))
-            sxx = saa - sa * sa / n
-            syy = sbb - sb * sb / n
-            sxy = sab - sa * sb / n
-            corr = F.when((n >= 2) & ~const_a & ~const_b & (sxx * syy > 0),
-                          F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-            out.append(corr.alias(f"c{i}_{j}"))
-    one = groups.agg(*out)
-    cells = []
+    # One row per null-pattern group and column pair (at most 2^k x k(k+1)/2
+    # rows), kept where both columns are present; then one small aggregate.
+    pair_rows = []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
-            b = cols[j]
-            cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                                  F.col(f"c{i}_{j}").alias("corr")))
-            if a != b:
-                cells.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"),
-                                      F.col(f"c{i}_{j}").alias("corr")))
-    return one.select(F.explode(F.array(*cells)).alias("c")).select("c.x", "c.y", "c.corr")
+            bits = (1 << i) | (1 << j)
+            pair_rows.append(F.struct(
+                F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(bits).alias("bits"),
+                F.col("n").alias("n"), F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+                F.col(f"p{i}_{i}").alias("saa"), F.col(f"p{j}_{j}").alias("sbb"),
+                F.col(f"p{i}_{j}").alias("sab"),
+                F.col(f"lo{i}").alias("lo_a"), F.col(f"hi{i}").alias("hi_a"),
+                F.col(f"lo{j}").alias("lo_b"), F.col(f"hi{j}").alias("hi_b")))
+    rows = groups.select("mask", F.explode(F.array(*pair_rows)).alias("p")).select("mask", "p.*")
+    both = F.col("mask").bitwiseAND(F.col("bits")) == F.col("bits")
+
+    def when_both(c: str) -> Column:
+        return F.when(both, F.col(c))
+
+    per_pair = rows.groupBy("i", "j").agg(
+        F.sum(when_both("n")).alias("n"), F.sum(when_both("sa")).alias("sa"),
+        F.sum(when_both("sb")).alias("sb"), F.sum(when_both("saa")).alias("saa"),
+        F.sum(when_both("sbb")).alias("sbb"), F.sum(when_both("sab")).alias("sab"),
+        (F.min(when_both("lo_a")) == F.max(when_both("hi_a"))).alias("const_a"),
+        (F.min(when_both("lo_b")) == F.max(when_both("hi_b"))).alias("const_b"))
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    corr = F.when((n >= 2) & ~F.col("const_a") & ~F.col("const_b") & (sxx * syy > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+    names = F.array(*[F.lit(c) for c in cols])
+    forward = F.struct(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"), corr.alias("corr"))
+    mirrored = F.struct(names[F.col("j")].alias("x"), names[F.col("i")].alias("y"), corr.alias("corr"))
+    ordered = F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, mirrored))
+    return per_pair.select(F.explode(ordered).alias("c")).select("c.x", "c.y", "c.corr")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

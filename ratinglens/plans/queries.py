@@ -9,6 +9,8 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
 
+log = logging.getLogger(__name__)
+
 # Ordering of the rating series: the merged view's keys, ascending.
 SERIES_ORDER = ("userId", "movieId", "timestamp", "rating")
 
@@ -239,8 +243,9 @@ def unify_rating_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     A copy of the log snapshot is the table the history rows are appended to;
     both parts are stored with their ``source`` as a partition.
     """
-    unified, _left_out = cleaning.unify_rating_stores(
+    unified, left_out = cleaning.unify_rating_stores(
         t.rating_history(spark, data_dir), t.rating_log(spark, data_dir))
+    log.info("history rows left out (NULL or NaN field): %d", left_out.first()["left_out"])
     target = work_dir(spark, "rating-log")
     append_rating_log(unified.where(F.col("source") == "log"), target,
                       partition_by=["source"])
