@@ -11,8 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglens import schemas
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -76,5 +74,5 @@ def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "table_path", "read_table", "movie_catalog", "catalog_lines",
     "rating_history", "rating_log", "rating_stream", "rating_stream_path",
-    "rating_submissions", "poster_cache", "rec_store", "page_visits", "schemas",
+    "rating_submissions", "poster_cache", "rec_store", "page_visits",
 ]

@@ -193,3 +193,22 @@ def test_lookup_and_exclusion(spark, small):
     assert left == [(1, 5)]
     parts = cleaning.split_ratings(ratings, method="random", min_rows=1)
     assert parts.count() == 10
+
+
+def test_running_total_over_sorted_ranges(spark):
+    from ratinglens.operators.ordering import with_running_total
+    rows = [(i % 50, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pos = with_running_total(df, ["v"], name="pos").collect()
+        weighted = with_running_total(df, ["g", "v"], weight="g", name="cum").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.v, r.pos) for r in pos) == [(v, v + 1) for v in range(2000)]
+    ordered = sorted(rows)
+    running, want = 0, {}
+    for g, v in ordered:
+        running += g
+        want[v] = running
+    assert {r.v: r.cum for r in weighted} == want
