@@ -56,3 +56,32 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
             Window.unboundedPreceding, Window.currentRow)
         out = joined.withColumn(name, F.col("_offset") + F.sum("_w").over(inner))
     return out.drop("_w", "_part", "_rowid", "_offset")
+
+
+def with_group_position(df: DataFrame, group_by: Sequence[str],
+                        order_by: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based row position within each group in ``order_by`` order.
+
+    Equivalent to ``row_number()`` over ``partitionBy(group_by).orderBy(order_by)``
+    but without putting a whole group into one task: the rows are
+    range-partitioned by ``group_by + order_by`` across all tasks and
+    checkpointed; a small table of per-(partition, group) block sizes gives
+    each block's offset within its group.
+    """
+    checkpoint_root(df.sparkSession)
+    laid_out = (df.orderBy(*group_by, *order_by)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_rowid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    # One row per (partition, group). With few large groups this is tiny; with
+    # many small groups it grows with the groups, so the join below is left
+    # to adaptive execution rather than forced to broadcast.
+    blocks = laid_out.groupBy("_part", *group_by).agg(
+        F.count("*").alias("_size"), F.min("_rowid").alias("_first"))
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.select("_part", *group_by, "_first",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (laid_out.join(blocks, ["_part", *group_by])
+            .withColumn(name, F.col("_offset") + F.col("_rowid") - F.col("_first") + 1)
+            .drop("_part", "_rowid", "_first", "_offset"))

@@ -212,3 +212,16 @@ def test_running_total_over_sorted_ranges(spark):
         running += g
         want[v] = running
     assert {r.v: r.cum for r in weighted} == want
+
+
+def test_fixed_ranking_paths_agree(spark):
+    from ratinglens.operators import recommend
+    movies = spark.range(1, 3001).select(F.col("id").alias("movieId")).repartition(4)
+    small = recommend.fixed_movie_ranking(movies)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = recommend.fixed_movie_ranking(movies, movie_count=10**9).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.cls, r.pos, r.movieId, r.score) for r in small.collect()) == \
+        sorted((r.cls, r.pos, r.movieId, r.score) for r in spread)
