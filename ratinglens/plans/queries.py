@@ -114,26 +114,32 @@ def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct catalog lines."""
     return reports.total_movies(t.movie_catalog(spark, data_dir))
 
 
 def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct users in the ratings file."""
     return reports.total_users(t.rating_history(spark, data_dir))
 
 
 def total_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows of the ratings file, repeats and incomplete rows included."""
     return reports.total_ratings(t.rating_history(spark, data_dir))
 
 
 def rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum, mean, approximate median and row count of the ratings."""
     return reports.rating_statistics(t.rating_history(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rating value; NULL and NaN ratings form one NULL group."""
     return reports.rating_distribution(t.rating_history(spark, data_dir))
 
 
 def title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and row count per title with at least ten ratings."""
     return reports.title_ratings(_merged(spark, data_dir), 10)
 
 
@@ -149,6 +155,7 @@ def top_rated_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and row count per release year of the rated movie."""
     return reports.avg_rating_by_year(_merged(spark, data_dir))
 
 
@@ -167,30 +174,37 @@ def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each numeric merged column."""
     return profiling.describe_numeric(_merged(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of numeric merged columns."""
     return profiling.correlation_matrix(_merged(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins of the ratings, empty bins included."""
     return profiling.histogram(t.rating_history(spark, data_dir), "rating", 10)
 
 
 def timestamp_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of the merged rating timestamps."""
     return profiling.histogram(_merged(spark, data_dir), "timestamp", 20)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of the ratings."""
     return profiling.boxplot_stats(t.rating_history(spark, data_dir), "rating")
 
 
 def title_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many merged ratings each title has."""
     return profiling.value_counts(_merged(spark, data_dir), "title")
 
 
 def top_genre_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent whole genre strings among the merged ratings."""
     return profiling.top_values(_merged(spark, data_dir), "genres", 10)
 
 
@@ -200,33 +214,40 @@ def rating_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users of the ratings file (exact for few users)."""
     n = profiling.approx_distinct(t.rating_history(spark, data_dir), "userId")
     return spark.range(1).select(F.lit(n).cast("bigint").alias("approx_users"))
 
 
 def approx_timestamp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the rating timestamps and their exact count."""
     return profiling.approx_quantiles(t.rating_history(spark, data_dir), "timestamp")
 
 
 # ----------------------------------------------------------------- cleaning
 
 def drop_incomplete_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with every field present and a non-NaN rating."""
     return cleaning.drop_incomplete(t.rating_history(spark, data_dir))
 
 
 def dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rating per user and movie in the log: latest timestamp, then higher rating."""
     return _cleaned_log(spark, data_dir)
 
 
 def distinct_log_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the complete log rows."""
     return cleaning.distinct_ids(t.rating_log(spark, data_dir), "userId")
 
 
 def distinct_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies of the complete log rows, known to the catalog or not."""
     return cleaning.distinct_ids(t.rating_log(spark, data_dir), "movieId")
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned log rating tagged train or test by the repeatable pair hash."""
     return cleaning.split_ratings(_cleaned_log(spark, data_dir))
 
 
@@ -263,15 +284,18 @@ def _fixed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings scored with the fixed factors."""
     test = _fixed_split(spark, data_dir).where(F.col("part") == "test")
     return recommend.score_fixed(test.select("userId", "movieId", "rating"))
 
 
 def rmse_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out count and RMSE of the fixed-factor scores."""
     return recommend.rmse(score_test_ratings(spark, data_dir))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unrated movies of the log under the fixed factors."""
     return recommend.recommend_unseen_fixed(_cleaned_log(spark, data_dir), 10)
 
 
@@ -295,6 +319,7 @@ def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out count and RMSE of a model trained on the training rows."""
     parts = _fixed_split(spark, data_dir)
     model = recommend.train_als(parts.where(F.col("part") == "train"))
     test = parts.where(F.col("part") == "test").select("userId", "movieId", "rating")
@@ -302,6 +327,7 @@ def evaluate_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full refresh: clean, split, train, evaluate, save, recommend, publish."""
     root = work_dir(spark, "refresh")
     result = jobs.refresh_recommendations(
         read_rating_log(spark, t.table_path(data_dir, "rating_log")),
@@ -310,6 +336,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh with the model refitted on every cleaned rating."""
     root = work_dir(spark, "refit")
     result = jobs.refresh_recommendations(
         read_rating_log(spark, t.table_path(data_dir, "rating_log")),
@@ -320,21 +347,25 @@ def refit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ serving
 
 def decode_rec_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every stored user list, one row each."""
     return serving.decode_store(t.rec_store(spark, data_dir))
 
 
 def recommended_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows of the stored lists, first occurrence of each movie."""
     return serving.recommended_movies(t.rec_store(spark, data_dir),
                                       t.movie_catalog(spark, data_dir))
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page visit shows: the visitor's list with titles and posters."""
     return serving.serve_recommendations(
         t.page_visits(spark, data_dir), t.rec_store(spark, data_dir),
         t.movie_catalog(spark, data_dir), t.poster_cache(spark, data_dir))
 
 
 def stale_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store keys a fresh publish would leave behind, to expire."""
     cleaned = cleaning.drop_incomplete(t.rating_log(spark, data_dir))
     return serving.stale_store_keys(t.rec_store(spark, data_dir), cleaned)
 
@@ -350,6 +381,7 @@ def submit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-form posts that cannot become events, with the reason."""
     return subs.submission_rejects(t.rating_submissions(spark, data_dir),
                                    t.movie_catalog(spark, data_dir))
 
@@ -407,6 +439,7 @@ def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count per rating value of the topic's valid events, streamed."""
     root = work_dir(spark, "live-distribution")
     query = start_rating_distribution(_topic(spark, data_dir),
                                       f"{root}/table", f"{root}/checkpoint",
