@@ -25,7 +25,7 @@ from ratinglens.sources import tables as t
 from ratinglens.sources.rating_log import append_rating_log, read_rating_log
 from ratinglens.sources.store import read_store_table, write_store_table
 from ratinglens.streaming.ingest import (
-    IngestPaths, follow_folder, read_rating_stream, run_ingest,
+    IngestPaths, follow_folder, read_ingested, read_rating_stream, run_ingest,
 )
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
@@ -416,14 +416,12 @@ def _ingest(spark: SparkSession, data_dir: str) -> IngestPaths:
 
 def ingest_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a fresh rating log; return the appended rows."""
-    paths = _ingest(spark, data_dir)
-    return spark.read.parquet(paths.log).select("userId", "movieId", "rating", "timestamp")
+    return read_ingested(spark, _ingest(spark, data_dir))[0]
 
 
 def quarantine_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic; return the rejects table it wrote."""
-    paths = _ingest(spark, data_dir)
-    return spark.read.parquet(paths.rejects).select("partition", "offset", "raw", "reason")
+    return read_ingested(spark, _ingest(spark, data_dir))[1]
 
 
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

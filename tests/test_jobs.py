@@ -15,7 +15,9 @@ from ratinglens.plans.reference_sql import reference_sql
 from ratinglens.sources import tables as t
 from ratinglens.sources.rating_log import MissingRatingLog, read_rating_log
 from ratinglens.sources.store import write_store_external
-from ratinglens.streaming.ingest import IngestPaths, read_rating_stream, start_ingest
+from ratinglens.streaming.ingest import (
+    IngestPaths, read_ingested, read_rating_stream, start_ingest,
+)
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
@@ -148,8 +150,8 @@ def test_ingest_resumes_without_repeats(spark, sf001, scratch):
     for q in start_ingest(read_rating_stream(spark, topic, max_files_per_trigger=2), paths,
                           available_now=True):
         q.awaitTermination()
-    log = spark.read.parquet(paths.log).collect()
-    rejects = spark.read.parquet(paths.rejects).collect()
+    log_df, rejects_df = read_ingested(spark, paths)
+    log, rejects = log_df.collect(), rejects_df.collect()
     con = duck(sf001)
     want_log = con.execute(reference_sql()["ingest_rating_stream"]).fetchall()
     want_rej = con.execute(reference_sql()["quarantine_rating_events"]).fetchall()
