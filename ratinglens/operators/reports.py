@@ -15,6 +15,7 @@ from ratinglens.functions.ratings import nan_as_null
 from ratinglens.functions.titles import genre_list, has_genre_substring
 from ratinglens.operators.catalog import with_known_year, with_year
 from ratinglens.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
+from ratinglens.operators.ordering import with_running_total
 from ratinglens.sources.tables import catalog_lines
 
 # Relative rank error of the approximate median: 1 / accuracy.
@@ -155,6 +156,78 @@ def top_rated_per_genre(merged: DataFrame, catalog: DataFrame, n: int = 10) -> D
                     "avg_rating", "rating_count"))
 
 
+# Grouping ids of the three grouping sets of rating_summaries (a set bit marks
+# a column that is not grouped, in the order rating, movieId, userId).
+BY_RATING = 3
+BY_MOVIE = 5
+BY_USER = 6
+
+
+def rating_summaries(ratings: DataFrame) -> DataFrame:
+    """One pass over the ratings, grouped three ways at once.
+
+    ``gid, rating, movieId, userId, rows, rating_sum, rated``: per rating
+    value (``gid`` = ``BY_RATING``), per movie (``BY_MOVIE``) and per user
+    (``BY_USER``), the row count and the sum and count of non-NULL ratings
+    (NaN counts as NULL). The result is as small as the number of distinct
+    values, movies and users, and every rating report can be derived from it.
+    """
+    rows = ratings.select("userId", "movieId", nan_as_null("rating").alias("rating"))
+    return rows.groupingSets([["rating"], ["movieId"], ["userId"]],
+                             "rating", "movieId", "userId").agg(
+        F.grouping_id().alias("gid"), F.count("*").alias("rows"),
+        F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"))
+
+
+def reports_from_summaries(summaries: DataFrame, catalog: DataFrame,
+                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """The rating-based reports computed from :func:`rating_summaries`.
+
+    ``total_users``, ``total_ratings``, ``rating_distribution``,
+    ``rating_statistics`` (median: the lowest rating value with at least half
+    of the non-NULL ratings at or below it), ``top_rated_action`` and
+    ``avg_rating_by_year``; the same results as the operators over the raw
+    ratings.
+    """
+    by_rating = summaries.where(F.col("gid") == BY_RATING)
+    by_user = summaries.where((F.col("gid") == BY_USER) & F.col("userId").isNotNull())
+    by_movie = summaries.where((F.col("gid") == BY_MOVIE) & F.col("movieId").isNotNull()).select(
+        "movieId", "rows", "rating_sum", "rated")
+    distribution = by_rating.select("rating", F.col("rows").alias("count"))
+    known = by_rating.where(F.col("rating").isNotNull())
+    ranked = with_running_total(known.select("rating", "rows"), ["rating"], weight="rows",
+                                name="cum")
+    half = known.agg(F.sum("rows") / 2).scalar()
+    median = ranked.agg(F.min(F.when(F.col("cum") >= half, F.col("rating")))).scalar()
+    statistics = by_rating.agg(
+        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean_rating"),
+        median.alias("median_rating"), F.sum("rows").cast("bigint").alias("total_count"))
+    lines = with_year(catalog_lines(catalog))
+    per_line = dimension_join(by_movie, lines, "movieId", "inner", size_source=catalog,
+                              max_broadcast_rows=max_broadcast_rows)
+    action = (per_line.where(has_genre_substring("genres", "Action"))
+              .groupBy("title").agg(
+                  F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+                  F.sum("rows").cast("bigint").alias("rating_count"))
+              .where(F.col("rating_count") >= 10))
+    order = [F.desc("avg_rating"), F.asc("title")]
+    top_action = action.orderBy(*order).limit(10).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "title", "avg_rating", "rating_count")
+    by_year = (with_known_year(per_line).groupBy("year").agg(
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+        F.sum("rows").cast("bigint").alias("rating_count")))
+    return {
+        "total_users": by_user.agg(F.count("*").alias("total_users")),
+        "total_ratings": by_rating.agg(F.sum("rows").cast("bigint").alias("total_ratings")),
+        "rating_distribution": distribution,
+        "rating_statistics": statistics,
+        "top_rated_action": top_action,
+        "avg_rating_by_year": by_year,
+    }
+
+
 def avg_rating_by_year(merged: DataFrame) -> DataFrame:
     """``year, avg_rating, rating_count`` over all ratings of each year's movies."""
     return (with_known_year(merged).groupBy("year")

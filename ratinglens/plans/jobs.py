@@ -19,6 +19,7 @@ from ratinglens.operators.recommend import (
 from ratinglens.operators.serving import pack_recommendations
 from ratinglens.sources.rating_log import EmptyRatingLog
 from ratinglens.sources.reports import read_report_rows, write_report
+from ratinglens.session import materialize
 from ratinglens.sources.store import write_store_table
 
 log = logging.getLogger(__name__)
@@ -32,33 +33,39 @@ REPORT_ORDER = (
 
 
 def report_frames(catalog: DataFrame, ratings: DataFrame) -> dict[str, tuple[DataFrame, list]]:
-    """The nine reports as ``name -> (DataFrame, row order)``."""
-    merged = rep.merge_ratings(ratings, catalog)
+    """The nine reports as ``name -> (DataFrame, row order)``.
+
+    The ratings are read once: :func:`ratinglens.operators.reports.rating_summaries`
+    groups them by rating value, movie and user in one pass, the small result
+    is checkpointed, and the six rating reports come from it. The three
+    catalog reports read the catalog.
+    """
+    summaries = materialize(rep.rating_summaries(ratings))
+    derived = rep.reports_from_summaries(summaries, catalog)
     return {
         "total_movies": (rep.total_movies(catalog), ["total_movies"]),
-        "total_users": (rep.total_users(ratings), ["total_users"]),
-        "total_ratings": (rep.total_ratings(ratings), ["total_ratings"]),
+        "total_users": (derived["total_users"], ["total_users"]),
+        "total_ratings": (derived["total_ratings"], ["total_ratings"]),
         "top_genres": (cat.top_genres(catalog, 15), ["rank"]),
-        "rating_distribution": (rep.rating_distribution(ratings),
+        "rating_distribution": (derived["rating_distribution"],
                                 [F.col("rating").asc_nulls_first()]),
         "top_years": (cat.top_years(catalog, 10), ["rank"]),
-        "top_rated_action": (rep.top_rated(merged, "Action", 10, 10), ["rank"]),
-        "avg_rating_by_year": (rep.avg_rating_by_year(merged), ["year"]),
-        "rating_statistics": (rep.rating_statistics(ratings), ["total_count"]),
+        "top_rated_action": (derived["top_rated_action"], ["rank"]),
+        "avg_rating_by_year": (derived["avg_rating_by_year"], ["year"]),
+        "rating_statistics": (derived["rating_statistics"], ["total_count"]),
     }
 
 
 def run_reports(catalog: DataFrame, ratings: DataFrame, out_dir: str) -> DataFrame:
     """Write the nine reports as JSON documents under ``out_dir``; return their rows.
 
-    Both inputs are read once and kept for all nine reports. A rerun replaces
+    Both inputs are read once for all nine reports: the ratings through one
+    grouped pass, the (small) catalog from a cached copy. A rerun replaces
     every document. The result has ``report, row_index, row_json``.
     """
     catalog = catalog.select("movieId", "title", "genres").persist(StorageLevel.MEMORY_AND_DISK)
-    ratings = ratings.select("userId", "movieId", "rating", "timestamp").persist(
-        StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = report_frames(catalog, ratings)
+        frames = report_frames(catalog, ratings.select("userId", "movieId", "rating", "timestamp"))
         paths = {name: f"{out_dir}/{name}" for name in frames}
         # The reports are small and independent: submit their jobs together so
         # the cluster runs them side by side instead of one after another.
@@ -69,7 +76,6 @@ def run_reports(catalog: DataFrame, ratings: DataFrame, out_dir: str) -> DataFra
                 future.result()
     finally:
         catalog.unpersist()
-        ratings.unpersist()
     return read_report_rows(ratings.sparkSession, {n: paths[n] for n in REPORT_ORDER})
 
 

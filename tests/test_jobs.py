@@ -118,11 +118,34 @@ def test_reports_round_trip(spark, sf001, scratch):
     for r in first:
         rows.setdefault(r.report, {})[r.row_index] = json.loads(r.row_json)
     assert set(rows) == set(jobs.REPORT_ORDER)
-    top = queries.top_rated_action(spark, sf001).orderBy("rank").collect()
-    assert [rows["top_rated_action"][i]["title"] for i in range(len(top))] == [r.title for r in top]
-    assert rows["total_ratings"][0]["total_ratings"] == ratings.count()
-    years = [rows["avg_rating_by_year"][i]["year"] for i in range(len(rows["avg_rating_by_year"]))]
-    assert years == sorted(years)
+    # Every report equals the standalone query, in the report's row order.
+    standalone = {
+        "total_movies": (queries.total_movies, None), "total_users": (queries.total_users, None),
+        "total_ratings": (queries.total_ratings, None), "top_genres": (queries.top_genres, "rank"),
+        "top_years": (queries.top_years, "rank"),
+        "top_rated_action": (queries.top_rated_action, "rank"),
+        "avg_rating_by_year": (queries.avg_rating_by_year, "year"),
+        "rating_distribution": (queries.rating_distribution, F.col("rating").asc_nulls_first()),
+    }
+    for name, (fn, order) in standalone.items():
+        df = fn(spark, sf001)
+        want = [r.asDict() for r in (df.orderBy(order) if order is not None else df).collect()]
+        got = [rows[name][i] for i in range(len(rows.get(name, {})))]
+        assert len(got) == len(want), name
+        for g, w in zip(got, want):
+            assert g.keys() == w.keys(), name
+            for k in w:
+                if isinstance(w[k], float):
+                    assert g[k] == pytest.approx(w[k], rel=1e-9), (name, k)
+                else:
+                    assert g[k] == w[k], (name, k)
+    stats = rows["rating_statistics"][0]
+    ref = queries.rating_statistics(spark, sf001).first()
+    assert (stats["min_rating"], stats["max_rating"], stats["total_count"]) == \
+        (ref.min_rating, ref.max_rating, ref.total_count)
+    assert stats["mean_rating"] == pytest.approx(ref.mean_rating, rel=1e-9)
+    vals = [r.rating for r in ratings.where("rating IS NOT NULL AND NOT isnan(rating)").collect()]
+    assert _rank_within(vals, stats["median_rating"], len(vals) / 2, 0.001 * len(vals))
     doc = json.load(open([os.path.join(scratch, "top_genres", f) for f in
                           os.listdir(os.path.join(scratch, "top_genres")) if f.startswith("part-")][0]))
     assert doc["columns"] == ["rank", "genre", "count"] and doc["index"][0] == 0
