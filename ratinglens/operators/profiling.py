@@ -185,6 +185,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
     first = counts.groupBy("column").agg(
         F.sum(k).alias("count"), (F.sum(k * v) / F.sum(k)).alias("mean"),
         F.min(v).alias("min"), F.max(v).alias("max"))
+    # One row per column is broadcast.
     centred = counts.join(F.broadcast(first.select("column", "mean")), "column").groupBy(
         "column").agg(F.sum(k * F.pow(v - F.col("mean"), 2)).alias("ss"))
     moments = first.join(centred, "column").select(
