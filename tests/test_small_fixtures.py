@@ -225,3 +225,21 @@ def test_fixed_ranking_paths_agree(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted((r.cls, r.pos, r.movieId, r.score) for r in small.collect()) == \
         sorted((r.cls, r.pos, r.movieId, r.score) for r in spread)
+
+
+def test_reports_on_tiny_tables(spark, small, tmp_path):
+    import json
+    from ratinglens.plans import jobs
+    movies, ratings = small
+    rows = jobs.run_reports(movies, ratings, str(tmp_path)).collect()
+    by_report = {}
+    for r in rows:
+        by_report.setdefault(r.report, []).append((r.row_index, json.loads(r.row_json)))
+    # No title reaches ten ratings, so that report has no rows at all.
+    assert "top_rated_action" not in by_report
+    assert by_report["total_movies"] == [(0, {"total_movies": 8})]
+    stats = by_report["rating_statistics"][0][1]
+    assert (stats["min_rating"], stats["max_rating"], stats["mean_rating"], stats["median_rating"],
+            stats["total_count"]) == (1.0, 5.0, 3.5, 3.5, 10)
+    years = [v["year"] for _, v in sorted(by_report["avg_rating_by_year"])]
+    assert years == [1987, 1995, 2001]
