@@ -101,26 +101,25 @@ def refresh_recommendations(log_rows: DataFrame, model_path: str, store_path: st
     cleaned rows, so users whose ratings were all held out still get lists.
     Each user's list replaces the stored one, in rank order.
     """
-    cleaned = dedup_latest(log_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed, not cached: later steps read it several times, and a lost
+    # executor costs a re-read instead of a recomputation from the log.
+    cleaned = materialize(dedup_latest(log_rows))
     cleaned_count = cleaned.count()
     if cleaned_count == 0:
-        cleaned.unpersist()
         raise EmptyRatingLog("the rating log has no complete rows to train on")
-    parts = split_ratings(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = split_ratings(cleaned)
     train = parts.where(F.col("part") == "train")
     test = parts.where(F.col("part") == "test")
     model = train_als(train)
     scored = predict(model, test.select("userId", "movieId", "rating"))
     stats = rmse(scored).first()
-    test_count = parts.where(F.col("part") == "test").count()
+    test_count = test.count()
     if refit:
         model = train_als(cleaned)
     save_model(model, model_path)
-    recs = recommend_unseen_model(model, cleaned, n)
-    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    recs = materialize(recommend_unseen_model(model, cleaned, n))
     write_store_table(pack_recommendations(recs), store_path)
     log.info("cleaned=%d test=%d rmse=%s", cleaned_count, test_count, stats["rmse"])
-    parts.unpersist()
     return RefreshResult(cleaned_count, test_count,
                          stats["rmse"] if stats["test_count"] else None,
                          model_path, recs)
