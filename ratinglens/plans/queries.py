@@ -106,6 +106,12 @@ def preview_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.col("genres").asc_nulls_first()], 10)
 
 
+def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten ratings by user, movie, time and rating, a sample to show."""
+    ratings = t.rating_history(spark, data_dir).select("userId", "movieId", "rating", "timestamp")
+    return profiling.preview(ratings, [F.col(c).asc_nulls_first() for c in SERIES_ORDER], 10)
+
+
 # ------------------------------------------------------------------ reports
 
 def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
