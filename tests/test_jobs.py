@@ -290,3 +290,18 @@ def test_external_store_sets_every_record(spark, sf001, scratch):
     lines = open(sent_file).read().splitlines()
     assert len(lines) == records.count()
     assert all(line.endswith("\t3600") for line in lines)
+
+
+def test_held_out_error_is_measured_exactly(spark, sf001):
+    import numpy as np
+    parts = cleaning.split_ratings(cleaning.dedup_latest(t.rating_log(spark, sf001)))
+    train = parts.where(F.col("part") == "train")
+    test = parts.where(F.col("part") == "test")
+    model = recommend.train_als(train)
+    got = recommend.rmse(recommend.predict(model, test.select("userId", "movieId", "rating"))).first()
+    users = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
+    errors = [float(np.dot(users[r.userId], items[r.movieId])) - r.rating
+              for r in test.collect() if r.userId in users and r.movieId in items]
+    assert got.test_count == len(errors)
+    assert got.rmse == pytest.approx(float(np.sqrt(np.mean(np.square(errors)))), rel=1e-5)
