@@ -64,3 +64,26 @@ def test_series_gathers_only_partition_totals(spark, sf001):
     gathered = [i for i, line in enumerate(plan) if "Exchange SinglePartition" in line]
     assert len(gathered) == 1
     assert "keys=[_part" in plan[gathered[0] + 1]
+
+
+def test_shuffle_fallbacks_give_the_same_rows(spark, sf001):
+    from ratinglens.operators import reports, serving
+    from ratinglens.sources import tables as t
+    history, catalog = t.rating_history(spark, sf001), t.movie_catalog(spark, sf001)
+    store, visits, posters = (t.rec_store(spark, sf001), t.page_visits(spark, sf001),
+                              t.poster_cache(spark, sf001))
+
+    def run(bound):
+        merged = reports.merge_ratings(history, catalog, max_broadcast_rows=bound)
+        served = serving.serve_recommendations(visits, store, catalog, posters,
+                                               max_broadcast_rows=bound)
+        listed = serving.recommended_movies(store, catalog, max_broadcast_rows=bound)
+        return [sorted(map(repr, df.collect())) for df in (merged, served, listed)]
+
+    broadcast = run(10**6)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = run(0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert broadcast == shuffled
