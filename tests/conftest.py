@@ -33,7 +33,10 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables in this data folder")
+    return folder
 
 
 @pytest.fixture()
