@@ -63,3 +63,29 @@ def write_store_external(records: DataFrame,
             pipe.execute()
 
     records.select("storeKey", "storeValue").foreachPartition(send)
+
+
+def expire_store_keys(keys: DataFrame, client_factory: Callable[[], KeyValueClient],
+                      ttl_seconds: int | None = None, batch_size: int = 500) -> None:
+    """Expire (or, without ``ttl_seconds``, delete) the ``storeKey`` rows in an external store.
+
+    Pass the keys :func:`ratinglens.operators.serving.stale_store_keys` finds
+    after a publish, so users who dropped out stop being served old lists.
+    Expiring or deleting a key twice is harmless, so retried tasks are safe.
+    """
+    def send(rows: Iterable) -> None:
+        pipe = client_factory().pipeline()
+        pending = 0
+        for row in rows:
+            if ttl_seconds:
+                pipe.expire(row.storeKey, ttl_seconds)
+            else:
+                pipe.delete(row.storeKey)
+            pending += 1
+            if pending >= batch_size:
+                pipe.execute()
+                pending = 0
+        if pending:
+            pipe.execute()
+
+    keys.select("storeKey").foreachPartition(send)

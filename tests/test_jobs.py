@@ -305,3 +305,34 @@ def test_held_out_error_is_measured_exactly(spark, sf001):
               for r in test.collect() if r.userId in users and r.movieId in items]
     assert got.test_count == len(errors)
     assert got.rmse == pytest.approx(float(np.sqrt(np.mean(np.square(errors)))), rel=1e-5)
+
+
+def test_stale_keys_expire_in_external_store(spark, sf001, scratch):
+    from ratinglens.sources.store import expire_store_keys
+    sent_file = os.path.join(scratch, "expired.txt")
+
+    # A stand-in for a key-value client: it records which keys it expires.
+    class FakePipeline:
+        def __init__(self):
+            self.pending = []
+
+        def expire(self, key, seconds):
+            self.pending.append(f"expire\t{key}\t{seconds}")
+
+        def delete(self, key):
+            self.pending.append(f"delete\t{key}")
+
+        def execute(self):
+            with open(sent_file, "a") as f:
+                f.write("".join(line + "\n" for line in self.pending))
+            self.pending = []
+
+    class FakeClient:
+        def pipeline(self):
+            return FakePipeline()
+
+    stale = queries.stale_store_keys(spark, sf001)
+    expire_store_keys(stale, FakeClient, ttl_seconds=60, batch_size=3)
+    lines = open(sent_file).read().splitlines()
+    assert sorted(line.split("\t")[1] for line in lines) == sorted(r.storeKey for r in stale.collect())
+    assert all(line.startswith("expire") and line.endswith("\t60") for line in lines)
