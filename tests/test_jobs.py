@@ -336,3 +336,25 @@ def test_stale_keys_expire_in_external_store(spark, sf001, scratch):
     lines = open(sent_file).read().splitlines()
     assert sorted(line.split("\t")[1] for line in lines) == sorted(r.storeKey for r in stale.collect())
     assert all(line.startswith("expire") and line.endswith("\t60") for line in lines)
+
+
+def test_plain_factor_tables_score_like_the_model(spark, sf001):
+    cleaned = cleaning.dedup_latest(t.rating_log(spark, sf001))
+    parts = cleaning.split_ratings(cleaned)
+    model = recommend.train_als(parts.where(F.col("part") == "train"))
+    test = parts.where(F.col("part") == "test").select("userId", "movieId", "rating")
+    by_model = {(r.userId, r.movieId): r.prediction for r in recommend.predict(model, test).collect()}
+    by_tables = {(r.userId, r.movieId): r.prediction for r in recommend.score_with_factors(
+        test, model.userFactors, model.itemFactors).collect()}
+    assert by_model.keys() == by_tables.keys()
+    for key, value in by_model.items():
+        assert by_tables[key] == pytest.approx(value, rel=1e-5, abs=1e-5)
+    # Fixed factors given as tables score exactly like the fixed-factor expression.
+    users = cleaned.select(F.col("userId").alias("id"),
+                           recommend.fixed_user_factors("userId").cast("array<double>").alias("features"))
+    movies = cleaned.select(F.col("movieId").alias("id"),
+                            recommend.fixed_movie_factors("movieId").cast("array<double>").alias("features"))
+    tables = recommend.score_with_factors(test, users.distinct(), movies.distinct())
+    exact = recommend.score_fixed(test)
+    assert sorted(map(tuple, tables.select("userId", "movieId", "prediction").collect())) == \
+        sorted(map(tuple, exact.select("userId", "movieId", "prediction").collect()))
