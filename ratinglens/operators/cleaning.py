@@ -65,7 +65,8 @@ def split_ratings(cleaned: DataFrame, train_percent: int = SPLIT_TRAIN_PERCENT,
     and the seed. ``method="random"`` draws a seeded uniform number per row,
     like ``randomSplit``, and depends on the input's partitioning. With fewer
     than ``min_rows`` rows every row is training data; the row count enters
-    as a scalar subquery, so the operator stays lazy.
+    as a scalar subquery, so the operator stays lazy. The subquery computes
+    ``cleaned`` once more, so pass a checkpointed table when it is costly.
     """
     n = cleaned.select(F.count("*")).scalar()
     if method == "hash":

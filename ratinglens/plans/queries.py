@@ -20,7 +20,7 @@ from ratinglens.operators import catalog as cat
 from ratinglens.operators import cleaning, profiling, recommend, reports, serving
 from ratinglens.operators import submissions as subs
 from ratinglens.plans import jobs
-from ratinglens.session import work_dir
+from ratinglens.session import materialize, work_dir
 from ratinglens.sources import tables as t
 from ratinglens.sources.rating_log import append_rating_log, read_rating_log
 from ratinglens.sources.store import read_store_table, write_store_table
@@ -254,7 +254,7 @@ def distinct_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned log rating tagged train or test by the repeatable pair hash."""
-    return cleaning.split_ratings(_cleaned_log(spark, data_dir))
+    return _fixed_split(spark, data_dir)
 
 
 def log_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +286,9 @@ def unify_rating_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- fixed-factor steps
 
 def _fixed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_ratings(_cleaned_log(spark, data_dir))
+    # The split counts its input (fewer than ten rows all train); on a
+    # checkpointed log that count does not deduplicate the log a second time.
+    return cleaning.split_ratings(materialize(_cleaned_log(spark, data_dir)))
 
 
 def score_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
