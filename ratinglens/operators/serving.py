@@ -17,6 +17,7 @@ from ratinglens.functions.titles import search_title
 from ratinglens.operators.catalog import best_poster_per_key
 from ratinglens.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
 from ratinglens.schemas import PLACEHOLDER_POSTER
+from ratinglens.session import materialize
 from ratinglens.sources.tables import catalog_lines
 
 BAD_KEY = "bad_key"
@@ -137,11 +138,14 @@ def serve_recommendations(visits: DataFrame, store: DataFrame, catalog: DataFram
 
 
 def published_users(cleaned_log: DataFrame) -> DataFrame:
-    """Users who would get a list: they have not rated every movie of the log."""
-    movies = cleaned_log.select("movieId").distinct()
-    total = movies.select(F.count("*")).scalar()
-    per_user = (cleaned_log.select("userId", "movieId").distinct()
-                .groupBy("userId").agg(F.count("*").alias("rated")))
+    """Users who would get a list: they have not rated every movie of the log.
+
+    The distinct (user, movie) pairs are checkpointed once; the movie count
+    and the per-user counts both read them instead of the log.
+    """
+    pairs = materialize(cleaned_log.select("userId", "movieId").distinct())
+    total = pairs.select(F.count_distinct("movieId")).scalar()
+    per_user = pairs.groupBy("userId").agg(F.count("*").alias("rated"))
     return per_user.where(F.col("rated") < total).select("userId")
 
 
