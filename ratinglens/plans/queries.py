@@ -268,17 +268,20 @@ def unify_rating_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and log in one table tagged by source, appended into a log folder.
 
     A copy of the log snapshot is the table the history rows are appended to;
-    both parts are stored with their ``source`` as a partition.
+    both parts are stored with their ``source`` as a partition. The number of
+    history rows left out is the history's row count minus the rows written,
+    both read from Parquet footers, so the history is scanned once.
     """
-    unified, left_out = cleaning.unify_rating_stores(
-        t.rating_history(spark, data_dir), t.rating_log(spark, data_dir))
-    log.info("history rows left out (NULL or NaN field): %d", left_out.first()["left_out"])
+    history = t.rating_history(spark, data_dir)
+    unified, _ = cleaning.unify_rating_stores(history, t.rating_log(spark, data_dir))
     target = work_dir(spark, "rating-log")
     append_rating_log(unified.where(F.col("source") == "log"), target,
                       partition_by=["source"])
     append_rating_log(unified.where(F.col("source") == "history"), target,
                       partition_by=["source"])
     stored = spark.read.parquet(target)
+    kept = stored.where(F.col("source") == "history").count()
+    log.info("history rows left out (NULL or NaN field): %d", history.count() - kept)
     return stored.select("userId", "movieId", F.col("rating").cast("double").alias("rating"),
                          "timestamp", "source")
 
