@@ -243,3 +243,21 @@ def test_reports_on_tiny_tables(spark, small, tmp_path):
             stats["total_count"]) == (1.0, 5.0, 3.5, 3.5, 10)
     years = [v["year"] for _, v in sorted(by_report["avg_rating_by_year"])]
     assert years == [1987, 1995, 2001]
+
+
+def test_column_and_staged_validation_agree(spark):
+    import os
+    from ratinglens.functions.events import decode_rating_events, message_text
+    from ratinglens.sources import tables as t
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        if not os.path.isdir(data_dir):
+            continue
+        messages = t.rating_stream(spark, data_dir)
+        for ranged in (False, True):
+            one = messages.select("partition", "offset",
+                                  check_event(message_text("value"), ranged).alias("e")).select(
+                "partition", "offset", "e.*")
+            staged = decode_rating_events(messages, range_check=ranged)
+            assert one.exceptAll(staged).count() == 0
+            assert staged.exceptAll(one).count() == 0
