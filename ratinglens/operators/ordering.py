@@ -21,19 +21,23 @@ from ratinglens.session import checkpoint_root
 
 def with_running_total(df: DataFrame, order_by: Sequence[Column | str],
                        weight: Column | str | None = None,
-                       name: str = "position") -> DataFrame:
+                       name: str = "position",
+                       keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``name``: the running total of ``weight`` in ``order_by`` order.
 
     With no ``weight`` every row weighs 1 and ``name`` is the 1-based global
     row position. Rows tied on every ordering key get consecutive positions in
-    an unspecified order.
+    an unspecified order. ``keep`` limits the columns carried past the sort
+    (and written to the checkpoint); by default all are kept.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     w = F.lit(1).cast("bigint") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight)
+    carried = list(keep) if keep is not None else list(df.columns)
     laid_out = (df.withColumn("_w", w)
                 .orderBy(*order_by)
+                .select(*carried, "_w")
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_rowid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -345,7 +345,7 @@ def column_series(df: DataFrame, col: str, order_by: Sequence[str]) -> DataFrame
     count, never from a single-partition window.
     """
     rows = df.select(*order_by, F.col(col).alias("_value"))
-    return (with_running_total(rows, list(order_by), name="position")
+    return (with_running_total(rows, list(order_by), name="position", keep=["_value"])
             .select("position", F.col("_value").alias("value")))
 
 
