@@ -146,9 +146,16 @@ def test_reports_round_trip(spark, sf001, scratch):
     assert stats["mean_rating"] == pytest.approx(ref.mean_rating, rel=1e-9)
     vals = [r.rating for r in ratings.where("rating IS NOT NULL AND NOT isnan(rating)").collect()]
     assert _rank_within(vals, stats["median_rating"], len(vals) / 2, 0.001 * len(vals))
-    doc = json.load(open([os.path.join(scratch, "top_genres", f) for f in
-                          os.listdir(os.path.join(scratch, "top_genres")) if f.startswith("part-")][0]))
+    part = [os.path.join(scratch, "top_genres", f) for f in
+            os.listdir(os.path.join(scratch, "top_genres")) if f.startswith("part-")][0]
+    doc = json.load(open(part))
     assert doc["columns"] == ["rank", "genre", "count"] and doc["index"][0] == 0
+    # The documents are what pandas reads with the split layout.
+    import pandas as pd
+    frame = pd.read_json(part, orient="split")
+    assert list(frame.columns) == ["rank", "genre", "count"]
+    assert frame["genre"].tolist() == [r.genre for r in
+                                       queries.top_genres(spark, sf001).orderBy("rank").collect()]
 
 
 def _split_topic(src: str, folder: str, pieces: int) -> None:
