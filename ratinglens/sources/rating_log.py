@@ -44,7 +44,8 @@ def read_rating_log(spark: SparkSession, paths: str | Iterable[str],
                     fmt: str = "parquet") -> DataFrame:
     """Read one or more log folders as one table of the four log columns.
 
-    Raises :class:`MissingRatingLog` naming the folder when one does not exist.
+    Raises :class:`MissingRatingLog` naming the folder when one does not
+    exist, and :class:`EmptyRatingLog` when it exists but holds no data.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -53,6 +54,8 @@ def read_rating_log(spark: SparkSession, paths: str | Iterable[str],
         try:
             df = spark.read.format(fmt).load(path)
         except AnalysisException as err:
+            if err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                raise EmptyRatingLog(f"rating log at {path} holds no data yet") from err
             raise MissingRatingLog(
                 f"rating log not found at {path}: run ingestion first") from err
         frames.append(df.select(*LOG_COLUMNS))

@@ -266,6 +266,11 @@ def test_missing_log_is_named(spark, scratch):
     missing = os.path.join(scratch, "no-log-here")
     with pytest.raises(MissingRatingLog, match="no-log-here"):
         read_rating_log(spark, missing)
+    from ratinglens.sources.rating_log import EmptyRatingLog
+    hollow = os.path.join(scratch, "hollow-log")
+    os.makedirs(hollow)
+    with pytest.raises(EmptyRatingLog, match="hollow-log"):
+        read_rating_log(spark, hollow)
     empty = spark.createDataFrame([], "userId bigint, movieId bigint, rating float, timestamp bigint")
     with pytest.raises(ValueError):
         jobs.refresh_recommendations(empty, os.path.join(scratch, "m"), os.path.join(scratch, "s"))
