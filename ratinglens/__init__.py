@@ -13,3 +13,8 @@ The package is a set of DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+from ratinglens.plans import queries
+from ratinglens.session import build_session
+
+__all__ = ["build_session", "queries", "__version__"]
