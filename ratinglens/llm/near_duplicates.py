@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_HASHES = 24, 5
 
 #: Hashes in a signature; one byte of each is kept.
-HASHES = 256
+HASHES = 512
 
 #: Hashes compared before the posterior is looked at again.
 BATCH_HASHES = 32
