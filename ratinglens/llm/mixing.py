@@ -15,7 +15,7 @@ from itertools import cycle, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words in a block.
@@ -62,17 +62,18 @@ def _random(*key: int) -> np.random.Generator:
     return np.random.default_rng(list(key))
 
 
-def _shard_quota(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """First slot and number of slots of every source in one shard.
+def _shard_quota(slots: np.ndarray, size: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """First slot and number of slots of every source in one shard of `size` slots.
 
     The shards are halved again and again. What each source has in the left
     half is drawn without replacement from what it has in both, which is a
     multinomial draw given each source's total.
     """
-    first, low, high, total = np.zeros_like(slots), 0, shards, int(slots.sum())
+    total = int(slots.sum())
+    first, low, high = np.zeros_like(slots), 0, -(-total // size)
     while high - low > 1:
         middle = (low + high) // 2
-        left_size = min(middle * SHARD_BLOCKS, total) - low * SHARD_BLOCKS
+        left_size = min(middle * size, total) - low * size
         if slots.sum() > _SPLIT_AT_ONCE:  # too many to deviate from the mean by much
             left = np.diff(np.round(np.cumsum(slots) * (left_size / slots.sum())).astype(np.int64), prepend=0)
             left = np.minimum(left, slots)
@@ -100,13 +101,13 @@ def _permuted(index: np.ndarray, size: int, *key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def _slots(spark, blocks: np.ndarray, slots: np.ndarray, seed: int) -> DataFrame:
+def _slots(spark: SparkSession, blocks: np.ndarray, slots: np.ndarray, size: int, seed: int) -> DataFrame:
     """Rows `shard, slot, source_no, block`: which block of which source fills every slot of the mix."""
-    shards = -(-int(slots.sum()) // SHARD_BLOCKS)
+    shards = -(-int(slots.sum()) // size)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (int(i) for batch in batches for i in batch["id"]):
-            first, count = _shard_quota(slots, shards, shard, seed)
+            first, count = _shard_quota(slots, size, shard, seed)
             source = np.repeat(np.arange(len(slots)), count)
             place = np.arange(len(source)) - np.repeat(np.cumsum(count) - count - first, count)
             turn, index = np.divmod(place, np.maximum(blocks[source], 1))
@@ -130,8 +131,9 @@ class SourceMix:
     no block. Rows that share a `doc_id` are separate documents.
     """
 
-    def __init__(self, docs: DataFrame, weights: Sequence[float] = (1.0,), share: float = 1.0, block_words: int = BLOCK_WORDS, seed: int = 0) -> None:
-        self.block_words, self.seed, self.spark = block_words, seed, docs.sparkSession
+    def __init__(self, docs: DataFrame, weights: Sequence[float] = (1.0,), share: float = 1.0,
+                 block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> None:
+        self.block_words, self.shard_blocks, self.seed, self.spark = block_words, shard_blocks, seed, docs.sparkSession
         sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"))
         totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(MAX_SOURCES + 1).collect()
         if len(totals) > MAX_SOURCES:
@@ -174,11 +176,12 @@ class SourceMix:
         blocks = np.array([-(-size // self.block_words) for size in self.sizes], np.int64)
         wanted = np.round(np.array(self.targets) / self.block_words).astype(np.int64)
         full = np.array(self.targets) >= MAX_REPEATS * np.array(self.sizes)
-        return _slots(self.spark, blocks, np.where(full, MAX_REPEATS * blocks, np.minimum(wanted, MAX_REPEATS * blocks)), self.seed)
+        return _slots(self.spark, blocks, np.where(full, MAX_REPEATS * blocks, np.minimum(wanted, MAX_REPEATS * blocks)), self.shard_blocks, self.seed)
 
     def mixed(self) -> DataFrame:
         """The mix in pieces: `shard, slot` and the columns of `pieces`."""
-        return self.slots().join(self.pieces(), ["source_no", "block"])
+        # Spark can't tell how many slots there are, and would send them all to every task.
+        return self.slots().hint("merge").join(self.pieces(), ["source_no", "block"])
 
     def packed(self) -> DataFrame:
         """The mix in blocks: `shard, slot, source, n_words, doc_ids, text`, documents parted by a line break."""
