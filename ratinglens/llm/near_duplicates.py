@@ -96,11 +96,10 @@ def sketch(texts: pa.Array) -> pa.StructArray:
         short = (found >> np.uint64(32)).astype(np.uint32)
         for column, factor in enumerate(_FACTORS):
             least[filled, column] = np.minimum.reduceat(short * factor, at)
-    bands = np.zeros((len(texts), BANDS), np.uint64)
+    signature = ((least * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(texts), axis=0)
     for place in range(BAND_HASHES):
-        bands = mix(bands + least[:, place : BANDS * BAND_HASHES : BAND_HASHES])
-    bands += np.arange(BANDS, dtype=np.uint64)
-    signature = np.ascontiguousarray((least * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8)
+        bands = mix(bands << np.uint64(8) | signature[:, place : BANDS * BAND_HASHES : BAND_HASHES])
     rows = np.arange(len(texts) + 1)
     return pa.StructArray.from_arrays(
         [
@@ -160,8 +159,8 @@ def _similar(percent: int):
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """Rows `band, id, hub, n` for all bands that several classes share; `hub` is the least of their `n` ids."""
-    bands = classes.select(F.explode("bands").alias("band"), "id")
+    """Rows `number, band, id, hub, n` for all bands that several classes share; `hub` is the least of their `n` ids."""
+    bands = classes.select(F.posexplode("bands").alias("number", "band"), "id")
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     return bands.join(shared, "band")
 
@@ -193,14 +192,14 @@ def _separate_pairs(members: DataFrame, classes: DataFrame, components: DataFram
     Members are dealt to blocks, and each pair of blocks is compared on its
     own, so no more than two blocks are needed in one place.
     """
-    labelled = members.select("band", "id", "n").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = members.select("number", "band", "id", "n").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
     own = F.pmod(F.xxhash64("id"), blocks)
     rows = (
         labelled.join(mixed.select("band"), "band")
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "id", "component",
+        .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "number", "id", "component",
                 F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).cast("long").alias("side"))
         .join(classes.select("id", "signature"), "id")
     )
@@ -217,15 +216,19 @@ def _separate_pairs(members: DataFrame, classes: DataFrame, components: DataFram
             yield from _compare_places(pa.Table.from_batches(rest).combine_chunks(), percent)
 
     together = rows.repartition("place").sortWithinPartitions("place", "id")
-    return together.mapInArrow(compare, "a long, b long").distinct()
+    return together.mapInArrow(compare, "a long, b long")
 
 
 def _compare_places(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of rows with equal `place`, different `component`, and different `side` unless that is -1."""
+    """Likely pairs of rows with equal `place`, different `component`, and different `side` unless that is -1.
+
+    A pair that shares several bands is returned in the first of them only.
+    """
     if not len(table):
         return
-    place, ids, component, side = (table[name].to_numpy() for name in ("place", "id", "component", "side"))
+    place, number, ids, component, side = (table[name].to_numpy() for name in ("place", "number", "id", "component", "side"))
     signature = _signatures(table["signature"].combine_chunks())
+    banded = signature[:, : BANDS * BAND_HASHES].reshape(-1, BANDS, BAND_HASHES)
     for distance in range(1, len(table)):
         same = np.flatnonzero(place[distance:] == place[:-distance])
         if not len(same):
@@ -234,8 +237,11 @@ def _compare_places(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         asked = (component[same] != component[after]) & ((side[same] != side[after]) | (side[same] < 0))
         same, after = same[asked], after[asked]
         found = likely_pairs(signature, signature, same, after, percent)
-        if len(found):
-            yield pa.RecordBatch.from_arrays([pa.array(ids[same[found]]), pa.array(ids[after[found]])], ["a", "b"])
+        same, after = same[found], after[found]
+        equal = (banded[same] == banded[after]).all(axis=2)
+        first = equal.argmax(axis=1) == number[same]
+        if first.any():
+            yield pa.RecordBatch.from_arrays([pa.array(ids[same[first]]), pa.array(ids[after[first]])], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
