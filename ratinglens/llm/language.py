@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.samples import sample_per_label
+from ratinglens.llm.samples import gathered, lists, sample_per_label
 from ratinglens.llm.word_arrays import LOWER_CASE, for_each_text, text_bytes
 
 #: Texts per language that the model is trained on.
@@ -126,13 +127,14 @@ def train_language_model(labelled: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -
     """
     usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     features = for_each_text(_features, "buckets array<int>, shares array<float>")
-    sample = sample_per_label(usable, "lang", "doc_id", size).select("doc_id", "lang", features("text").alias("x")).toPandas()
-    if sample.empty:
+    sample = gathered(sample_per_label(usable, "lang", "doc_id", size).select("doc_id", "lang", features("text").alias("x")).select("doc_id", "lang", "x.*"))
+    sample = sample.filter(pc.greater(pc.list_value_length(sample["buckets"]), 0))
+    names = sample["lang"].to_pylist()
+    languages = sorted(set(names))
+    if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1))
-    sample = sample[[len(x["buckets"]) > 0 for x in sample.x]].sort_values(["doc_id", "lang"])
-    languages = sorted(sample.lang.unique(), key=lambda name: name.encode()) or [UNDETERMINED]
-    target = np.array([languages.index(name) for name in sample.lang], int)
-    buckets, shares = [np.asarray(x["buckets"]) for x in sample.x], [np.asarray(x["shares"], np.float32) for x in sample.x]
+    target = np.array([languages.index(name) for name in names])
+    buckets, shares = lists(sample["buckets"]), lists(sample["shares"])
     random = np.random.default_rng(0)
     order = random.permutation(len(target))
     kept_back = order[: len(order) // 5]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,13 @@ def sample_per_label(rows: DataFrame, label: str, key: str, size: int) -> DataFr
     for value, count in counts:
         chosen = chosen | ((F.col(label) == F.lit(value)) & (place < int(_PARTS * min(1.0, size / count))))
     return rows.filter(chosen)
+
+
+def gathered(rows: DataFrame) -> pa.Table:
+    """A bounded sample on the driver, ordered by `doc_id`; its lists stay packed."""
+    return rows.toArrow().combine_chunks().sort_by("doc_id")
+
+
+def lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The values of a list column, one array per row."""
+    return [values.values.to_numpy(zero_copy_only=False) for chunk in column.chunks for values in chunk]

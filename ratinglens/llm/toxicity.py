@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.samples import sample_per_label
+from ratinglens.llm.samples import gathered, lists, sample_per_label
 from ratinglens.llm.word_arrays import ALPHANUMERIC_WORDS, Words, for_each_text
 
 #: Labelled texts of each kind, toxic and not, that the model is fitted on.
@@ -100,26 +100,23 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_
     shares = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = sample_per_label(known, "toxic", "doc_id", size)
     features = for_each_text(_distinct_words, "buckets array<int>, counts array<int>")
-    rows = (
+    rows = gathered(
         docs.select("doc_id", "text").filter(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "toxic", features("text").alias("x")).toPandas()
-    )
-    weights = np.zeros(1 << BUCKET_BITS)
-    if rows.empty or rows.toxic.nunique() < 2:
+        .select("doc_id", "toxic", features("text").alias("x")).select("doc_id", "toxic", "x.*"))
+    weights, labelled = np.zeros(1 << BUCKET_BITS), rows["toxic"].to_pylist()
+    if len(set(labelled)) < 2:
         return SeverityModel(weights, np.full(GRADES - 1, np.inf))
-    rows = rows.sort_values(["doc_id", "toxic"])
-    toxic = rows.toxic.to_numpy() > 0
-    lengths = np.array([len(x["buckets"]) for x in rows.x])
-    text = np.repeat(np.arange(len(rows)), lengths)
-    bucket = np.concatenate([np.asarray(x["buckets"], np.int64) for x in rows.x])
-    counts = np.concatenate([np.asarray(x["counts"], np.int64) for x in rows.x])
+    toxic = np.array(labelled) > 0
+    found = lists(rows["buckets"])
+    text = np.repeat(np.arange(len(found)), [len(buckets) for buckets in found])
+    bucket, counts = np.concatenate(found).astype(np.int64), np.concatenate(lists(rows["counts"]))
     grade = _grades(toxic.astype(float), text, bucket, counts)
     common = np.bincount(bucket, minlength=len(weights)) >= MIN_TEXTS
     used = common[bucket]
     names, column = np.unique(bucket[used], return_inverse=True)
     # Each kind counts by its share of all labels, whatever its share of the sample.
-    importance = np.array([max(shares[label] / size, 1.0) for label in rows.toxic])
+    importance = np.array([max(shares[label] / size, 1.0) for label in labelled])
     weights[names], thresholds = _fit(text[used], column, len(names), grade, importance / importance.sum())
     return SeverityModel(weights, thresholds)
 
