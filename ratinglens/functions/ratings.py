@@ -73,10 +73,15 @@ def serving_key(user: Column | str = "userId") -> Column:
     return F.concat(F.lit(SERVING_KEY_PREFIX), _col(user).cast("string"))
 
 
+def is_serving_key(key: Column | str = "storeKey") -> Column:
+    """Whether a key is exactly ``user:`` plus a decimal integer, of any length."""
+    return _col(key).rlike(r"^user:-?[0-9]+\z")
+
+
 def user_from_serving_key(key: Column | str = "storeKey") -> Column:
-    """The user id of a ``user:<decimal integer>`` key, else NULL."""
+    """The user id of a ``user:<decimal integer>`` key; NULL for others and beyond 64 bits."""
     k = _col(key)
-    digits = F.regexp_extract(k, r"^user:(-?[0-9]+)$", 1)
+    digits = F.regexp_extract(k, r"^user:(-?[0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

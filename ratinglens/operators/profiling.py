@@ -128,52 +128,22 @@ def _quantiles_from_counts(laid_out: DataFrame, cols: Sequence[str],
         *[F.col(f"q{i}") for i in range(len(probs))])
 
 
-# Most distinct values per column for which one task may hold them all while
-# computing exact quantiles with Spark's ``percentile``; above it the
-# distributed path runs.
-PERCENTILE_BUFFER_LIMIT = 2_000_000
-
-
-def _quantiles(counts: DataFrame, cols: Sequence[str], probs: Sequence[float],
-               buffer_limit: int) -> DataFrame:
-    """Exact quantiles from checkpointed ``column, value, k`` counts.
-
-    When every column has at most ``buffer_limit`` distinct values (checked
-    on the counts), ``percentile`` with the counts as frequencies does it in
-    one aggregation; otherwise :func:`_quantiles_from_counts` does it without
-    gathering a column's values anywhere.
-    """
-    widest = counts.groupBy("column").count().agg(F.max("count")).first()[0] or 0
-    if widest > buffer_limit:
-        return _quantiles_from_counts(_lay_out(counts), cols, probs)
-    qs = counts.groupBy("column").agg(
-        F.sum("k").alias("n"),
-        F.percentile(F.col("value"), list(probs), F.col("k")).alias("qs"))
-    names = counts.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(qs, "column", "left").select(
-        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        *[F.col("qs")[i].alias(f"q{i}") for i in range(len(probs))])
-
-
 def exact_quantiles(df: DataFrame, cols: Sequence[str],
-                    probs: Sequence[float] = (0.25, 0.5, 0.75),
-                    buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+                    probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles by linear interpolation at position ``p * (n - 1)``.
 
     One row per column: ``column, n`` and ``q0, q1, ...`` for ``probs``; a
     column without values gives ``n`` 0 and NULL quantiles. Values are
-    counted per distinct value first. Columns with few distinct values use
-    ``percentile`` over the counts; otherwise the counts are range-partitioned
-    in value order and checkpointed, block totals per partition locate the
+    counted per distinct value first. The counts are range-partitioned in
+    value order and checkpointed, block totals per partition locate the
     partition holding each wanted rank, and only those partitions get a
     running count, so no task ever holds all distinct values of a column.
     """
     counts = materialize(value_counts_by_column(df, cols))
-    return _quantiles(counts, list(cols), probs, buffer_limit)
+    return _quantiles_from_counts(_lay_out(counts), list(cols), probs)
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
-                     buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
 
     The data is read once, into per-value counts; the moments and the
@@ -192,7 +162,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
         "column", "count", "mean",
         F.when(F.col("count") >= 2, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
         "min", "max")
-    quarts = _quantiles(counts, cols, (0.25, 0.5, 0.75), buffer_limit)
+    quarts = _quantiles_from_counts(_lay_out(counts), cols, (0.25, 0.5, 0.75))
     return quarts.join(moments, "column", "left").select(
         "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min",
@@ -287,15 +257,14 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
-def boxplot_stats(df: DataFrame, col: str, whis: float = 1.5,
-                  buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+def boxplot_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
     """Quartiles, whiskers within ``whis`` IQR, outlier count and ``n``, as one row.
 
     The column is read once into per-value counts; quartiles, whiskers and the
     outlier count all come from those counts.
     """
     counts = materialize(value_counts_by_column(df, [col]))
-    q = _quantiles(counts, [col], (0.25, 0.5, 0.75), buffer_limit).select(
+    q = _quantiles_from_counts(_lay_out(counts), [col], (0.25, 0.5, 0.75)).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     quartiles = q.select(F.struct("q1", "q3")).scalar()
     q1, q3 = quartiles["q1"], quartiles["q3"]

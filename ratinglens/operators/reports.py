@@ -202,7 +202,7 @@ def reports_from_summaries(summaries: DataFrame, catalog: DataFrame,
     statistics = by_rating.agg(
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
         F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean_rating"),
-        median.alias("median_rating"), F.sum("rows").cast("bigint").alias("total_count"))
+        median.alias("median_rating"), F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_count"))
     lines = with_year(catalog_lines(catalog))
     per_line = dimension_join(by_movie, lines, "movieId", "inner", size_source=catalog,
                               max_broadcast_rows=max_broadcast_rows)
@@ -220,7 +220,8 @@ def reports_from_summaries(summaries: DataFrame, catalog: DataFrame,
         F.sum("rows").cast("bigint").alias("rating_count")))
     return {
         "total_users": by_user.agg(F.count("*").alias("total_users")),
-        "total_ratings": by_rating.agg(F.sum("rows").cast("bigint").alias("total_ratings")),
+        "total_ratings": by_rating.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_ratings")),
         "rating_distribution": distribution,
         "rating_statistics": statistics,
         "top_rated_action": top_action,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.functions.ratings import serving_key, user_from_serving_key
+from ratinglens.functions.ratings import is_serving_key, serving_key, user_from_serving_key
 from ratinglens.functions.titles import search_title
 from ratinglens.operators.catalog import best_poster_per_key
 from ratinglens.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
@@ -59,11 +59,9 @@ def decode_store(store: DataFrame) -> DataFrame:
     Keys that are not ``user:`` plus a decimal integer are skipped, and so are
     values that are not a JSON list of objects. Repeated movies stay.
     """
-    keyed = store.select(user_from_serving_key("storeKey").alias("userId"),
-                         "storeKey", "storeValue").where(F.col("userId").isNotNull())
-    return (_entries(keyed.select("storeKey", "storeValue"))
-            .join(keyed.select("storeKey", "userId"), "storeKey")
-            .select("userId", "position", "movieId", "score"))
+    user = user_from_serving_key("storeKey")
+    return _entries(store.where(user.isNotNull())).select(
+        user.alias("userId"), "position", "movieId", "score")
 
 
 def lookup_recommendations(store: DataFrame, users: DataFrame) -> DataFrame:
@@ -158,6 +156,6 @@ def stale_store_keys(store: DataFrame, cleaned_log: DataFrame) -> DataFrame:
     """
     fresh = published_users(cleaned_log).select(serving_key("userId").alias("storeKey"))
     stale = store.select("storeKey").join(fresh, "storeKey", "left_anti")
-    bad = user_from_serving_key("storeKey").isNull()
+    bad = ~is_serving_key("storeKey")
     return stale.select("storeKey", F.when(bad, F.lit(BAD_KEY))
                         .otherwise(F.lit(NO_LONGER_PUBLISHED)).alias("reason"))

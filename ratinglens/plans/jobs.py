@@ -97,8 +97,9 @@ def refresh_recommendations(log_rows: DataFrame, model_path: str, store_path: st
     Cleaning keeps one complete row per user and movie (latest timestamp,
     then higher rating). The repeatable split holds out about 20%; the RMSE
     is measured on held-out rows whose user and movie the model knows (NULL
-    without such rows). With ``refit`` the published model is refitted on all
-    cleaned rows, so users whose ratings were all held out still get lists.
+    without such rows). With ``refit`` the published model is trained on all
+    cleaned rows instead and nothing is measured, so users whose ratings were
+    all held out still get lists.
     Each user's list replaces the stored one, in rank order.
     """
     # Checkpointed, not cached: later steps read it several times, and a lost
@@ -107,20 +108,18 @@ def refresh_recommendations(log_rows: DataFrame, model_path: str, store_path: st
     cleaned_count = cleaned.count()
     if cleaned_count == 0:
         raise EmptyRatingLog("the rating log has no complete rows to train on")
-    parts = split_ratings(cleaned)
-    train = parts.where(F.col("part") == "train")
-    test = parts.where(F.col("part") == "test")
-    model = train_als(train)
-    scored = predict(model, test.select("userId", "movieId", "rating"))
-    stats = rmse(scored).first()
-    test_count = test.count()
+    error, test_count = None, 0
     if refit:
         model = train_als(cleaned)
+    else:
+        parts = split_ratings(cleaned)
+        test = parts.where(F.col("part") == "test")
+        model = train_als(parts.where(F.col("part") == "train"))
+        error = rmse(predict(model, test.select("userId", "movieId", "rating"))).first()["rmse"]
+        test_count = test.count()
     save_model(model, model_path)
     recs = materialize(recommend_unseen_model(model, cleaned, n))
     write_store_table(pack_recommendations(recs), store_path)
-    log.info("cleaned=%d test=%d rmse=%s", cleaned_count, test_count, stats["rmse"])
-    return RefreshResult(cleaned_count, test_count,
-                         stats["rmse"] if stats["test_count"] else None,
-                         model_path, recs)
+    log.info("cleaned=%d test=%d rmse=%s", cleaned_count, test_count, error)
+    return RefreshResult(cleaned_count, test_count, error, model_path, recs)
 

@@ -385,8 +385,8 @@ def stale_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted form posts as events, also published as text lines."""
-    events = subs.submit_ratings(t.rating_submissions(spark, data_dir),
-                                 t.movie_catalog(spark, data_dir))
+    events = materialize(subs.submit_ratings(t.rating_submissions(spark, data_dir),
+                                             t.movie_catalog(spark, data_dir)))
     subs.publish_rating_events(events, work_dir(spark, "submitted-events"))
     return events
 
@@ -402,8 +402,9 @@ def submission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows as JSON events, written as text lines for the topic."""
     log = t.rating_log(spark, data_dir)
-    encoded = log.select("userId", "movieId", F.col("rating").cast("double").alias("rating"),
-                         "timestamp", encode_rating_event().alias("value"))
+    encoded = materialize(
+        log.select("userId", "movieId", F.col("rating").cast("double").alias("rating"),
+                   "timestamp", encode_rating_event().alias("value")))
     subs.publish_rating_events(encoded.select(F.col("value").alias("event")),
                                work_dir(spark, "encoded-events"))
     return encoded
@@ -414,9 +415,13 @@ def validate_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rating_events(t.rating_stream(spark, data_dir), range_check=True)
 
 
+def _table_files(data_dir: str, name: str) -> str:
+    # The pattern makes a stream take a table that is one file as well as one of many.
+    return t.table_path(data_dir, name) + "*"
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The stored topic is one table file of the data folder.
-    return read_rating_stream(spark, data_dir, file_glob="rating_stream.parquet")
+    return read_rating_stream(spark, _table_files(data_dir, "rating_stream"))
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> IngestPaths:
@@ -438,8 +443,8 @@ def quarantine_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating per user and movie after merging the log and the topic."""
     root = work_dir(spark, "current-ratings")
-    log_stream = follow_folder(spark, data_dir, t.rating_log(spark, data_dir).schema,
-                               file_glob="rating_log.parquet")
+    log_stream = follow_folder(spark, _table_files(data_dir, "rating_log"),
+                               t.rating_log(spark, data_dir).schema)
     query = start_current_ratings(_topic(spark, data_dir),
                                   log_stream, f"{root}/table", f"{root}/checkpoint",
                                   available_now=True)

@@ -30,13 +30,13 @@ def _typed_columns() -> list:
     return [
         F.col("userId").cast("bigint").alias("userId"),
         F.col("movieId").cast("bigint").alias("movieId"),
-        F.col("rating").cast("float").alias("rating"),
+        F.col("rating").cast("double").alias("rating"),
         F.col("timestamp").cast("bigint").alias("timestamp"),
     ]
 
 
 def typed_log_rows(df: DataFrame) -> DataFrame:
-    """The four log columns with the log's types: BIGINT ids and time, FLOAT rating."""
+    """The four log columns with the log's types: BIGINT ids and time, DOUBLE rating."""
     return df.select(*_typed_columns())
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratinglens.functions.events import decode_rating_events
+from ratinglens.streaming.ingest import LOG_SCHEMA, create_table
 
 
 def _events(messages: DataFrame) -> DataFrame:
@@ -49,6 +50,8 @@ def start_current_ratings(messages: DataFrame, log_events: DataFrame | None,
             "userId", "movieId", F.col("rating").cast("double").alias("rating"),
             "timestamp").unionByName(events)
 
+    create_table(messages.sparkSession, LOG_SCHEMA, f"{table_path}/batch=-1", fmt)
+
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         (batch.write.format(fmt).mode("overwrite")
          .save(f"{table_path}/batch={batch_id}"))
@@ -73,6 +76,8 @@ def start_rating_distribution(messages: DataFrame, table_path: str, checkpoint:
     """Running count of valid events per rating value, rewritten each micro-batch."""
     counts = _events(messages).groupBy("rating").agg(F.count("*").alias("count"))
 
+    create_table(messages.sparkSession, "rating double, count bigint", table_path, fmt)
+
     def write_table(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(fmt).mode("overwrite").save(table_path)
 

@@ -1,9 +1,10 @@
 """Operators on small hand-made tables with known answers, including text files."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglens.functions.events import check_event
+from ratinglens.functions.events import check_event, decode_rating_events
 from ratinglens.operators import catalog as cat
 from ratinglens.operators import cleaning, profiling, reports
 from ratinglens.sources.text_files import read_movies, read_ratings
@@ -147,23 +148,23 @@ def test_event_validation_reasons(spark):
     assert ranged[1].e.rating == 4.0 and ranged[1].e.userId == 1
 
 
-def test_distributed_quantiles_match_the_bounded_path(spark):
-    # Force the path that never gathers a column's values, with several sort ranges.
+def test_quantiles_over_several_sort_ranges(spark):
     rows = [(float(i % 997), float(i % 13) if i % 7 else None) for i in range(6000)]
     df = spark.createDataFrame(rows, "a double, b double").repartition(6)
-    fast = profiling.describe_numeric(df).orderBy("column").collect()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        slow = profiling.describe_numeric(df, buffer_limit=0).orderBy("column").collect()
+        found = {r.column: r for r in profiling.describe_numeric(df).collect()}
+        box = profiling.boxplot_stats(df, "b").first()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    for f, s in zip(fast, slow):
-        assert f.column == s.column and f["count"] == s["count"]
-        for name in ("q25", "q50", "q75", "mean", "std", "min", "max"):
-            assert f[name] == pytest.approx(s[name], rel=1e-12)
-    box_fast = profiling.boxplot_stats(df, "b").first()
-    box_slow = profiling.boxplot_stats(df, "b", buffer_limit=0).first()
-    assert tuple(box_fast) == tuple(box_slow)
+    for i, name in enumerate("ab"):
+        values = np.array([r[i] for r in rows if r[i] is not None])
+        want = np.percentile(values, [25, 50, 75])
+        assert found[name]["count"] == len(values)
+        assert [found[name][q] for q in ("q25", "q50", "q75")] == pytest.approx(list(want))
+        assert found[name]["mean"] == pytest.approx(values.mean())
+        assert found[name]["std"] == pytest.approx(values.std(ddof=1))
+    assert [box.q1, box.median, box.q3] == pytest.approx(list(want))
 
 
 def test_genre_match_modes_and_views(spark, small):
@@ -214,17 +215,61 @@ def test_running_total_over_sorted_ranges(spark):
     assert {r.v: r.cum for r in weighted} == want
 
 
-def test_fixed_ranking_paths_agree(spark):
+def test_fixed_ranking_over_several_sort_ranges(spark):
     from ratinglens.operators import recommend
     movies = spark.range(1, 3001).select(F.col("id").alias("movieId")).repartition(4)
-    small = recommend.fixed_movie_ranking(movies)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        spread = recommend.fixed_movie_ranking(movies, movie_count=10**9).collect()
+        found = recommend.fixed_movie_ranking(movies).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert sorted((r.cls, r.pos, r.movieId, r.score) for r in small.collect()) == \
-        sorted((r.cls, r.pos, r.movieId, r.score) for r in spread)
+    for cls in range(15):
+        ranked = sorted((r.pos, r.movieId, r.score) for r in found if r.cls == cls)
+        assert [r[0] for r in ranked] == list(range(1, 3001))
+        assert ranked == sorted(ranked, key=lambda r: (-r[2], r[1]))
+
+
+def test_one_whole_json_object_is_an_event(spark):
+    # Made-up messages, most of them deliberately broken.
+    good = '{"userId": 1, "movieId": 2, "rating": 4, "timestamp": 3}'
+    malformed = [good + " garbage", good + '{"a": 1}', good + "," + good, good + "]", good + "] x",
+                 good + "],[0", "[" + good + "]", "", " ", "7", "null", good[:-1], good + ",0", good + "}"]
+    df = spark.createDataFrame(list(enumerate([good, f" {good}\n", *malformed])), "offset int, value string")
+    staged = decode_rating_events(df, keep=("offset",)).orderBy("offset").collect()
+    plain = df.orderBy("offset").select(check_event("value").alias("e")).collect()
+    assert [r.reason for r in staged] == [None, None] + ["malformed"] * len(malformed)
+    assert [r.e.reason for r in plain] == [r.reason for r in staged]
+
+
+def test_store_keys_of_any_length(spark):
+    from ratinglens.operators.serving import stale_store_keys
+    keys = ["user:12", "user:12\n", "user:12345678901234567890", "user:x", "session:5"]
+    store = spark.createDataFrame([(k, "[]") for k in keys], "storeKey string, storeValue string")
+    log = spark.createDataFrame([], "userId long, movieId long, rating double, timestamp long")
+    found = {r.storeKey: r.reason for r in stale_store_keys(store, log).collect()}
+    assert found == dict(zip(keys, ["no_longer_published", "bad_key", "no_longer_published", "bad_key", "bad_key"]))
+
+
+def test_log_keeps_ratings_unchanged_and_empty_history_counts_zero(spark, small, tmp_path):
+    from ratinglens.sources.rating_log import append_rating_log, read_rating_log
+    rows = spark.createDataFrame([(1, 2, 4.3, 5)], "userId long, movieId long, rating double, timestamp long")
+    append_rating_log(rows, f"{tmp_path}/log")
+    assert read_rating_log(spark, f"{tmp_path}/log").first().rating == 4.3
+    found = reports.reports_from_summaries(reports.rating_summaries(rows.limit(0)), small[0])
+    assert found["total_ratings"].first().total_ratings == 0
+    assert found["rating_statistics"].first().total_count == 0
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, files):
+    from ratinglens.plans import queries
+    for name in ("rating_stream", "rating_log"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.repartition(files) if files else table.limit(0)).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (queries.ingest_rating_stream, queries.quarantine_rating_events,
+                  queries.live_rating_distribution, queries.upsert_current_ratings):
+        found = query(spark, str(tmp_path))
+        assert found.count() == (query(spark, sf001).count() if files else 0)
 
 
 def test_reports_on_tiny_tables(spark, small, tmp_path):

@@ -33,7 +33,7 @@ def test_log_appends_and_reads_several_folders(spark, sf001, scratch):
     append_rating_log(rows.limit(5), second)
     both = read_rating_log(spark, [first, second])
     assert both.count() == rows.count() + 15
-    assert dict(both.dtypes)["rating"] == "float"
+    assert dict(both.dtypes)["rating"] == "double"
 
 
 def test_store_replacement_drops_old_keys(spark, scratch):
