@@ -194,6 +194,7 @@ def _remove(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             texts.append(_without(words, removed))
             counts.append(words.counts)
             repeats += _stretches(words, removed)
+        pa.default_memory_pool().release_unused()
         text = pc.if_else(pc.is_valid(chunk["text"]), pa.chunked_array(texts).combine_chunks(), None)
         return pa.table({
             "others": chunk["others"], "doc_id": chunk["doc_id"], "text": text, "n_words": _join(counts, np.int64),

@@ -166,5 +166,7 @@ def for_each_text(work: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
         for texts in batches:
             pieces = [work(piece) for piece in slices(texts)]
             yield pa.concat_arrays(pieces or [work(texts)])
+        # The worker waits for other tasks, and should not hold on to freed memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return on_column
