@@ -40,6 +40,25 @@ def register_views(catalog: DataFrame, ratings: DataFrame) -> None:
     merge_ratings(ratings, catalog).createOrReplaceTempView("merged")
 
 
+# Movies that only one of the catalog and the ratings file knows.
+UNMATCHED_MOVIES = """
+WITH rated AS (SELECT movieId, count(*) AS rating_count FROM ratings
+               WHERE movieId IS NOT NULL GROUP BY movieId),
+     listed AS (SELECT DISTINCT movieId AS listedId FROM movies)
+SELECT coalesce(movieId, listedId) AS movieId,
+       CASE WHEN movieId IS NULL THEN 'never_rated' ELSE 'not_in_catalog' END AS finding,
+       coalesce(rating_count, 0) AS rating_count
+FROM rated FULL JOIN listed ON movieId = listedId
+WHERE movieId IS NULL OR listedId IS NULL
+"""
+
+
+def query_views(catalog: DataFrame, ratings: DataFrame, statement: str) -> DataFrame:
+    """Answer any SQL query over the views that :func:`register_views` makes."""
+    register_views(catalog, ratings)
+    return ratings.sparkSession.sql(statement)
+
+
 def total_movies(catalog: DataFrame) -> DataFrame:
     """``total_movies``: number of distinct catalog lines."""
     return catalog_lines(catalog).agg(F.count("*").alias("total_movies"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratinglens.functions.ratings import is_serving_key, serving_key, user_from_serving_key
 from ratinglens.functions.titles import search_title
 from ratinglens.operators.catalog import best_poster_per_key
+from ratinglens.operators.cleaning import dedup_latest
 from ratinglens.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
 from ratinglens.schemas import PLACEHOLDER_POSTER
 from ratinglens.session import materialize
@@ -135,6 +136,27 @@ def serve_recommendations(visits: DataFrame, store: DataFrame, catalog: DataFram
         "visitId", "userId", "rank", "movieId", "score", "title", "poster")
 
 
+def recommendation_uptake(visits: DataFrame, store: DataFrame, events: DataFrame) -> DataFrame:
+    """How often visitors rate a movie of their stored list after first seeing it.
+
+    One row per place in the lists: ``position, shown, taken, avg_rating``.
+    ``events`` are valid rating events. An entry is taken up when the user's
+    latest event for the movie is not before the first visit (in whole
+    seconds), and that event's rating enters the mean. So events are reduced to
+    the latest per user and movie before any join.
+    """
+    first = F.floor(F.unix_micros(F.min("visitedAt").cast("timestamp")) / 1_000_000)
+    visitors = materialize(visits.where(F.col("userId").isNotNull())
+                           .groupBy("userId").agg(first.alias("since")))
+    entries = lookup_recommendations(store, visitors.select("userId")).where(F.col("movieId").isNotNull())
+    shown = first_entries(entries, "userId").join(visitors, "userId")
+    latest = dedup_latest(events.join(visitors.select("userId"), "userId", "left_semi"))
+    taken = F.col("timestamp") >= F.col("since")
+    return (shown.join(latest, ["userId", "movieId"], "left").groupBy("position")
+            .agg(F.count("*").alias("shown"), F.count_if(taken).alias("taken"),
+                 F.avg(F.when(taken, F.col("rating"))).alias("avg_rating")))
+
+
 def published_users(cleaned_log: DataFrame) -> DataFrame:
     """Users who would get a list: they have not rated every movie of the log.
 

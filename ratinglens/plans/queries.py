@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratinglens.functions.events import decode_rating_events, encode_rating_event
 from ratinglens.operators import activity
 from ratinglens.operators import catalog as cat
-from ratinglens.operators import cleaning, profiling, recommend, reports, serving
+from ratinglens.operators import cleaning, evaluation, profiling, recommend, reports, serving
 from ratinglens.operators import submissions as subs
 from ratinglens.plans import jobs
 from ratinglens.session import materialize, work_dir
@@ -30,9 +30,13 @@ from ratinglens.streaming.ingest import (
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
+from ratinglens.streaming.trending import read_trending_movies, start_trending_movies
 
 log = logging.getLogger(__name__)
 
+# The user whose page request is answered.
+PAGE_USER = 7
+
 # Ordering of the rating series: the merged view's keys, ascending.
 SERIES_ORDER = ("userId", "movieId", "timestamp", "rating")
 
@@ -114,6 +118,12 @@ def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reports
 
+def query_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that only the catalog or only the ratings know, asked in SQL over the views."""
+    return reports.query_views(t.movie_catalog(spark, data_dir), t.rating_history(spark, data_dir),
+                               reports.UNMATCHED_MOVIES)
+
+
 def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its movie's title, genres and release year."""
     return _merged(spark, data_dir)
@@ -320,13 +330,37 @@ def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- the model
 
-def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model on training rows, save it, and return the reloaded factors."""
+def _saved_model(spark: SparkSession, data_dir: str) -> str:
     train = _fixed_split(spark, data_dir).where(F.col("part") == "train")
-    model = recommend.train_als(train)
     path = work_dir(spark, "model")
-    recommend.save_model(model, path)
-    return recommend.model_factors(recommend.load_model(path))
+    recommend.save_model(recommend.train_als(train), path)
+    return path
+
+
+def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the model on training rows, save it, and return the reloaded factors."""
+    return recommend.model_factors(recommend.load_model(_saved_model(spark, data_dir)))
+
+
+def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One user's ten best unrated movies from a saved model, as a page asks for them."""
+    model = recommend.load_model(_saved_model(spark, data_dir))
+    return recommend.recommend_for_user(model, t.rating_log(spark, data_dir), PAGE_USER)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out liked movies that the model's lists and plain popularity lists contain."""
+    parts = materialize(_fixed_split(spark, data_dir))
+    train, test = (parts.where(F.col("part") == part) for part in ("train", "test"))
+    return evaluation.evaluate_lists(recommend.train_als(train), train, test)
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare settings of the model by held-out error; refit and save the best one."""
+    settings, model = evaluation.tune_als(_cleaned_log(spark, data_dir))
+    if model is not None:
+        recommend.save_model(model, work_dir(spark, "tuned-model"))
+    return settings
 
 
 def evaluate_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,6 +409,12 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         t.movie_catalog(spark, data_dir), t.poster_cache(spark, data_dir))
 
 
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors rate a recommended movie after seeing it, per place in the list."""
+    events = decode_rating_events(t.rating_stream(spark, data_dir)).where(F.col("reason").isNull())
+    return serving.recommendation_uptake(t.page_visits(spark, data_dir), t.rec_store(spark, data_dir), events)
+
+
 def stale_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store keys a fresh publish would leave behind, to expire."""
     cleaned = cleaning.drop_incomplete(t.rating_log(spark, data_dir))
@@ -462,6 +502,15 @@ def live_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
+def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten most rated movies, counted while the topic streams in."""
+    root = work_dir(spark, "trending")
+    query = start_trending_movies(_topic(spark, data_dir), f"{root}/table", f"{root}/checkpoint",
+                                  available_now=True)
+    query.awaitTermination()
+    return read_trending_movies(spark, f"{root}/table")
+
+
 # ----------------------------------------------------------------- activity
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,21 @@ def read_ratings(spark: SparkSession, path: str, sep: str = DEFAULT_SEPARATOR,
     return _reader(spark, schemas.RATINGS, sep, encoding).csv(path)
 
 
+def load_text_files(spark: SparkSession, movies_path: str, ratings_path: str,
+                    out_dir: str) -> DataFrame:
+    """Store both text files as the typed tables ``movies`` and ``ratings`` below ``out_dir``.
+
+    Tables of an earlier load are replaced. Returns the stored lines of both,
+    one row each: ``file`` names the table, and columns of the other are NULL.
+    """
+    read_movies(spark, movies_path).write.mode("overwrite").parquet(f"{out_dir}/movies")
+    read_ratings(spark, ratings_path, encoding=CATALOG_ENCODING).write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    movies, ratings = (spark.read.parquet(f"{out_dir}/{name}").withColumn("file", F.lit(name))
+                       for name in ("movies", "ratings"))
+    return ratings.unionByName(movies, allowMissingColumns=True).select(
+        "file", "userId", "movieId", "rating", "timestamp", "title", "genres")
+
+
 def _write_delimited(df: DataFrame, path: str, sep: str, encoding: str) -> None:
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(""))
                               for c in df.columns])
@@ -49,6 +64,7 @@ def _write_delimited(df: DataFrame, path: str, sep: str, encoding: str) -> None:
     (df.select(line.alias("value")).write.mode("overwrite")
        .option("encoding", encoding).option("lineSep", "\n")
        .option("sep", "\u0001").option("quote", "\u0000")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("escapeQuotes", "false").option("quoteAll", "false")
        .csv(path))
 
