@@ -29,12 +29,12 @@ from ratinglens.llm.word_arrays import SPACED_WORDS, Words, for_each_text, mix,
 from ratinglens.session import materialize
 
 #: Least percentage of shared shingles, of all in either document, for a link.
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 80
 
 SHINGLE_WORDS = 5
 
 #: Two documents just similar enough agree in no band once in a million times.
-BANDS, BAND_HASHES = 24, 5
+BANDS, BAND_HASHES = 35, 5
 
 #: Hashes in a signature; one byte of each is kept.
 HASHES = 512
@@ -49,7 +49,7 @@ MISS_PROBABILITY = 1e-6
 BLOCK_MEMBERS = 1024
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
-_SKETCH = "n_shingles long, set_hash struct<a: long, b: long>, signature binary, bands array<long>"
+_SKETCH = "n_shingles long, set_hash struct<a: long, b: long>, signature binary"
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +81,7 @@ def _distinct(found: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketch(texts: pa.Array) -> pa.StructArray:
-    """Size and hash of each text's shingle set, its signature and its bands."""
+    """Size and hash of each text's shingle set, and its signature."""
     found, starts = shingles(texts)
     once = _distinct(found, starts)
     filled = np.flatnonzero(np.diff(starts))
@@ -97,18 +97,13 @@ def sketch(texts: pa.Array) -> pa.StructArray:
         for column, factor in enumerate(_FACTORS):
             least[filled, column] = np.minimum.reduceat(short * factor, at)
     signature = ((least * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8)
-    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(texts), axis=0)
-    for place in range(BAND_HASHES):
-        bands = mix(bands << np.uint64(8) | signature[:, place : BANDS * BAND_HASHES : BAND_HASHES])
-    rows = np.arange(len(texts) + 1)
     return pa.StructArray.from_arrays(
         [
             pa.array(number),
             pa.StructArray.from_arrays([pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64))], ["a", "b"]),
             pa.array([row.tobytes() for row in signature], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(rows * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64))),
         ],
-        ["n_shingles", "set_hash", "signature", "bands"],
+        ["n_shingles", "set_hash", "signature"],
     )
 
 
@@ -160,7 +155,16 @@ def _similar(percent: int):
 
 def _members(classes: DataFrame) -> DataFrame:
     """Rows `number, band, id, hub, n` for all bands that several classes share; `hub` is the least of their `n` ids."""
-    bands = classes.select(F.posexplode("bands").alias("number", "band"), "id")
+
+    @F.arrow_udf("array<long>")
+    def hashed(column: pa.Array) -> pa.Array:
+        signature = _signatures(column)
+        found = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(signature), axis=0)
+        for place in range(BAND_HASHES):
+            found = mix(found << np.uint64(8) | signature[:, place : BANDS * BAND_HASHES : BAND_HASHES])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(signature) + 1) * BANDS, pa.int32()), pa.array(found.ravel().view(np.int64)))
+
+    bands = classes.select(F.posexplode(hashed("signature")).alias("number", "band"), "id")
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     return bands.join(shared, "band")
 
@@ -255,7 +259,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     sketches = materialize(docs.select("doc_id", for_each_text(sketch, _SKETCH)("text").alias("s")).select("doc_id", "s.*"))
     classes = materialize(
         sketches.filter("n_shingles > 0").groupBy("set_hash", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
+        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
     members = materialize(_members(classes))
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id").select(F.col("doc_id").alias("id"), "text"))

@@ -31,6 +31,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tokens that fit into a training sequence.
 TOKEN_LIMIT = 2048
 
+#: Least percentage of shared shingles within the reported groups of near duplicates.
+GROUP_PERCENT = 85
+
 #: Weights of the sources in turn, and the size of the mix as a share of all words.
 MIX_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 
@@ -74,7 +77,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and whether it is the one to keep."""
-    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), GROUP_PERCENT)
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 

@@ -24,7 +24,7 @@ def kept_words(texts, window=50):
     return kept
 
 
-def components(texts, percent=85):
+def components(texts, percent=near_duplicates.SIMILAR_PERCENT):
     sets = {}
     for doc_id, text in texts.items():
         own = words(lower(text))
@@ -66,15 +66,23 @@ def test_dropping_repeats_keeps_columns_and_documents_without_words(spark):
     assert {row.doc_id for row in left.collect()} == {row[0] for row in rows() if kept[row[0]] or not words(row[1])}
 
 
-def test_near_duplicates_equal_plain_version(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_plain_version(spark, percent):
     docs = spark.createDataFrame(rows(), SCHEMA)
-    found = near_duplicates.near_duplicates(docs).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == components({row[0]: row[1] for row in rows()})
-    kept = near_duplicates.drop_near_duplicates(docs)
+    found = near_duplicates.near_duplicates(docs, percent).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == components({row[0]: row[1] for row in rows()}, percent)
+    kept = near_duplicates.drop_near_duplicates(docs, percent)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in found if row.doc_id == row.component_id}
 
 
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    """Of the 216 shingles in either text, 176 are in both: 81%."""
+    stream = made_up(220, 8, 10**6).split()
+    docs = spark.createDataFrame([(1, " ".join(stream[:200])), (2, " ".join(stream[20:]))], "doc_id long, text string")
+    assert [row.doc_id for row in near_duplicates.drop_near_duplicates(docs).collect()] == [1]
+
+
 def test_chain_of_near_copies_in_small_blocks(spark, monkeypatch):
     """Each text is similar to the next ones only, and the first and the last have nothing in common."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
