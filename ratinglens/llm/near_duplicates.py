@@ -21,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.components import connected_components
@@ -248,32 +248,54 @@ def _compare_places(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids[same[first]]), pa.array(ids[after[first]])], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """For every document `doc_id, text`: `doc_id, n_shingles, component_id`.
+def _key() -> Column:
+    """A hash that tells rows apart by `doc_id` and text."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
 
-    `component_id` is the least `doc_id` that can be reached over links, the
-    document itself included. Words are parted by white space, A-Z in lower
-    case. Documents without words have no shingles and no links. `doc_id` must
-    be unique and not null.
-    """
-    sketches = materialize(docs.select("doc_id", for_each_text(sketch, _SKETCH)("text").alias("s")).select("doc_id", "s.*"))
+
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """For every document `key, doc_id, n_shingles, first`, where `first` has the `doc_id` and `key` of the one to keep of its group."""
+    sketches = materialize(docs.select(_key().alias("key"), "doc_id", for_each_text(sketch, _SKETCH)("text").alias("s")).select("key", "doc_id", "s.*"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     classes = materialize(
         sketches.filter("n_shingles > 0").groupBy("set_hash", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
+        .agg(F.min(row).alias("first"), F.first("signature").alias("signature"))
+        .select("*", F.col("first.key").alias("id")))
     members = materialize(_members(classes))
-    involved = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id").select(F.col("doc_id").alias("id"), "text"))
+    involved = members.select("id").distinct()
+    texts = materialize(docs.select(_key().alias("id"), "text").dropDuplicates(["id"]).join(involved, "id"))
     confirmed = lambda pairs: _with_both(pairs, texts, "text").filter(_similar(percent)("left", "right")).select("a", "b")
 
     links = materialize(confirmed(_hub_pairs(members, classes, percent)))
     more = confirmed(_separate_pairs(members, classes, connected_components(links), percent))
-    components = connected_components(links.union(more))
-    by_set = classes.join(components, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return sketches.select("doc_id", "set_hash", "n_shingles").join(by_set, ["set_hash", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    linked = materialize(classes.select("id", "first").join(connected_components(links.union(more)), "id"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("of_all"))
+    of_all = linked.join(firsts, "component").select("id", "of_all")
+    by_set = classes.join(of_all, "id", "left").select("set_hash", "n_shingles", F.coalesce("of_all", "first").alias("first"))
+    return sketches.select("key", "doc_id", "set_hash", "n_shingles").join(by_set, ["set_hash", "n_shingles"], "left").select(
+        "key", "doc_id", "n_shingles", F.coalesce("first", row).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """For every document `doc_id, text`: `doc_id, n_shingles, component_id, kept`.
+
+    `component_id` is the least `doc_id` that can be reached over links, the
+    document itself included; it is null if all of them are. `kept` marks the
+    document that `drop_near_duplicates` leaves. Words are parted by white
+    space, A-Z in lower case. Documents without words have no shingles and no
+    links. Rows that share a `doc_id`, or have none, are documents of their
+    own unless their texts are equal as well.
+    """
+    return _groups(docs, percent).select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("key") == F.col("first.key")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least `doc_id`, with the columns it came with."""
-    others = near_duplicates(docs, percent).filter("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with the columns it came with.
+
+    It is the one with the least `doc_id`, null counting as the greatest; a
+    hash of the text decides between equal ids. Of rows with equal `doc_id`
+    and text, null or not, any one stands for all.
+    """
+    others = _groups(docs, percent).filter(F.col("key") != F.col("first.key")).select(F.col("key").alias("_key")).distinct()
+    return docs.withColumn("_key", _key()).dropDuplicates(["_key"]).join(others, "_key", "left_anti").select(docs.columns)

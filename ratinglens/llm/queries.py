@@ -77,8 +77,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and whether it is the one to keep."""
-    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), GROUP_PERCENT)
-    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), GROUP_PERCENT)
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,16 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
     assert [row.doc_id for row in near_duplicates.drop_near_duplicates(docs).collect()] == [1]
 
 
+def test_repeated_and_null_ids(spark):
+    one, other, third = made_up(200, 1, 10**6), made_up(200, 2, 10**6), made_up(200, 3, 10**6)
+    table = [(1, one), (1, one), (None, one), (2, f"{one} more"), (2, other), (None, third), (None, third), (None, f"{third} more"), (3, None), (None, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    left = [(row.doc_id, row.text and row.text.removesuffix(" more")) for row in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, one), (2, other), (None, third), (3, None), (None, None)], key=str)
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((row.doc_id or 0, row.component_id or 0) for row in found) == [(0, 0)] * 4 + [(0, 1), (1, 1), (1, 1), (2, 1), (2, 2), (3, 3)]
+
+
 def test_chain_of_near_copies_in_small_blocks(spark, monkeypatch):
     """Each text is similar to the next ones only, and the first and the last have nothing in common."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
