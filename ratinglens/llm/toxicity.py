@@ -35,7 +35,9 @@ BUCKET_BITS = 20
 MIN_TEXTS = 3
 ROUNDS = 200
 STEP = 0.3
-PENALTY = 1e-2
+
+#: L1 penalty; divided by the root of the number of texts of the rarer kind, as chance differences are.
+PENALTY = 0.1
 
 PREDICTION = "severity double, toxic_score double, toxic boolean"
 
@@ -115,13 +117,16 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_
     common = np.bincount(bucket, minlength=len(weights)) >= MIN_TEXTS
     used = common[bucket]
     names, column = np.unique(bucket[used], return_inverse=True)
-    # Each kind counts by its share of all labels, whatever its share of the sample.
-    importance = np.array([max(shares[label] / size, 1.0) for label in labelled])
-    weights[names], thresholds = _fit(text[used], column, len(names), grade, importance / importance.sum())
-    return SeverityModel(weights, thresholds)
+    # Both kinds count the same, or words of few toxic texts could not outweigh the penalty.
+    importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
+    penalty = PENALTY / np.sqrt(min(toxic.sum(), (~toxic).sum()))
+    weights[names], thresholds = _fit(text[used], column, len(names), grade, importance, penalty)
+    # Probabilities are for the share that toxic texts have of all labels.
+    share = sum(count for label, count in shares.items() if label > 0) / sum(shares.values())
+    return SeverityModel(weights, thresholds + np.log((1 - share) / share))
 
 
-def _fit(text: np.ndarray, column: np.ndarray, columns: int, grade: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(text: np.ndarray, column: np.ndarray, columns: int, grade: np.ndarray, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Maximum likelihood with an L1 penalty, by gradient steps scaled per weight (Adagrad)."""
     texts = len(grade)
     weights, seen = np.zeros(columns), np.full(columns, 1e-8)
@@ -136,7 +141,7 @@ def _fit(text: np.ndarray, column: np.ndarray, columns: int, grade: np.ndarray,
         seen += gradient**2
         step = STEP / np.sqrt(seen)
         weights -= step * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
         chance = np.maximum(upper - lower, 1e-9)
         pull = np.zeros((texts, GRADES + 1))
         pull[rows, grade] += upper * (1 - upper) / chance

@@ -116,3 +116,14 @@ def test_toxic_and_poor_documents(spark, documents, sf001):
     assert sum(row.t.toxic for row in found if row.is_toxic) >= 0.4 * (len(found) - len(clean))  # labels are noisy
     judged = site_quality.document_quality(documents, learned, F.col("source"), F.col("lang")).join(tested, "doc_id").collect()
     assert sum(row.keep == bool(row.is_good) for row in judged) > 0.93 * len(judged)
+
+
+def test_rare_toxic_texts_are_learned(spark):
+    """One text in 200 is labelled toxic. The insult is made up."""
+    texts = [(i, f"{made_up(30, i)} {'grobbelnitz' if i % 200 == 0 else ''}", int(i % 200 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train_severity_model(docs, docs)
+    found = measured(docs, toxicity.toxicity("text", model))
+    assert all(found[i].toxic for i in range(0, 4000, 200))
+    assert sum(m.toxic for m in found.values()) <= 40
+    assert sum(m.toxic_score for m in found.values()) < 80  # not half of all
