@@ -42,7 +42,11 @@ def pack_recommendations(recs: DataFrame, score: str = "prediction") -> DataFram
 
 
 def _entries(store: DataFrame) -> DataFrame:
-    """``storeKey, position, movieId, score`` for records holding a list of objects."""
+    """``storeKey, position, movieId, score`` for records holding a list of objects.
+
+    ``movieId`` is NULL unless the entry has a JSON integer there: ``"12"``,
+    ``13.7`` and ``true`` name no movie.
+    """
     doc = F.try_parse_json(F.col("storeValue"))
     items = F.try_variant_get(doc, "$", "array<variant>")
     all_objects = F.forall(items, lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
@@ -50,7 +54,8 @@ def _entries(store: DataFrame) -> DataFrame:
              .where(F.col("items").isNotNull() & all_objects))
     return (lists.select("storeKey", F.posexplode("items").alias("i", "e"))
             .select("storeKey", (F.col("i") + 1).cast("int").alias("position"),
-                    F.try_variant_get("e", "$.movieId", "bigint").alias("movieId"),
+                    F.when(F.schema_of_variant(F.try_variant_get("e", "$.movieId", "variant")) == "BIGINT",
+                           F.try_variant_get("e", "$.movieId", "bigint")).alias("movieId"),
                     F.try_variant_get("e", "$.rating", "double").alias("score")))
 
 

@@ -1,6 +1,7 @@
 """Order-insensitive comparison of query results with a tolerance on floats."""
 
 import math
+import os
 
 import duckdb
 
@@ -8,6 +9,11 @@ TABLES = ("movie_catalog", "rating_history", "rating_log", "rating_stream",
           "rating_submissions", "poster_cache", "rec_store", "page_visits")
 
 
+def data_root() -> str:
+    """The folder that holds the tables in their different sizes."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,13 +4,12 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ratinglens.session import build_session
+TESTS = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [os.path.dirname(TESTS), TESTS]
 
+from compare import data_root
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from ratinglens.session import build_session
 
 
 @pytest.fixture(scope="session")

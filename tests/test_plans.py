@@ -87,3 +87,11 @@ def test_shuffle_fallbacks_give_the_same_rows(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert broadcast == shuffled
+
+
+def test_messages_are_not_parsed_in_a_filter(spark, sf001):
+    checked = queries.validate_rating_events(spark, sf001)
+    plan = _plan(checked.where("reason is null and rating > 3").select("userId"))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line or "variant" in line.lower() for line in filters)
+    assert plan.count("parseJson") <= 20
