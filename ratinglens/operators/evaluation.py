@@ -27,13 +27,19 @@ TUNING_SCHEMA = ("rank int, regularisation double, validation_count bigint, "
                  "validation_rmse double, mean_rmse double, chosen boolean")
 
 
-def evaluate_lists(model: ALSModel, train: DataFrame, test: DataFrame, n: int = 10) -> DataFrame:
+def evaluate_lists(model: ALSModel | None, train: DataFrame, test: DataFrame, n: int = 10) -> DataFrame:
     """Precision and recall at ``n`` of the model's lists and of plain popularity lists.
 
     Users count who have training rows and like a movie of ``test`` that also
     occurs in ``train``. Neither list holds movies the user has in ``train``.
-    Precision is the mean of hits / ``n``, recall that of hits / liked movies.
+    Precision is the mean of hits / ``n``, recall that of hits / liked movies;
+    all four are NULL without such users. Without training rows there is no
+    model to pass, and nobody counts.
     """
+    if model is None:
+        return train.sparkSession.range(1).select(
+            F.lit(0).cast("bigint").alias("users"), *[F.lit(None).cast("double").alias(f"{name}_{measure}")
+                                                      for name in ("model", "popular") for measure in ("precision", "recall")])
     rated = materialize(rated_pairs(train))
     liked = test.where(F.col("rating") >= LIKED_FROM).select("userId", "movieId")
     liked = dimension_join(liked, rated.select("movieId").distinct(), "movieId", "left_semi")
@@ -68,6 +74,9 @@ def tune_als(cleaned: DataFrame, ranks: Sequence[int] = (10, 20),
     in_fit = is_training(train_percent=FIT_PERCENT)
     fit, validation = seen.where(in_fit), seen.where(~in_fit)
     mean = fit.agg(F.avg("rating")).first()[0]
+    if mean is None:  # nothing to fit on
+        rows = [(rank, reg_param, 0, None, None, False) for rank in ranks for reg_param in reg_params]
+        return cleaned.sparkSession.createDataFrame(rows, TUNING_SCHEMA), None
     off = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))
     rows = []
     for rank in ranks:

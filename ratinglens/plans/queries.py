@@ -352,7 +352,8 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out liked movies that the model's lists and plain popularity lists contain."""
     parts = materialize(_fixed_split(spark, data_dir))
     train, test = (parts.where(F.col("part") == part) for part in ("train", "test"))
-    return evaluation.evaluate_lists(recommend.train_als(train), train, test)
+    model = None if train.isEmpty() else recommend.train_als(train)
+    return evaluation.evaluate_lists(model, train, test)
 
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
