@@ -15,13 +15,16 @@ from ratinglens.llm import (
     contamination,
     conversations,
     language,
+    main_text,
     mixing,
     near_duplicates,
     repeated_passages,
     repetition,
     site_quality,
+    source_divergence,
     token_counts,
     toxicity,
+    whitening,
 )
 from ratinglens.sources.tables import read_table
 
@@ -111,3 +114,19 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = read_table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length."""
+    found = read_table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
+    return found.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the principal components of all, every one with the same spread."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def source_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words special to each."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
