@@ -7,11 +7,13 @@ candidate pair are compared a batch of hashes at a time; the pair is given up
 as soon as the posterior probability that it is similar enough falls below
 the chosen miss probability. Pairs that remain are decided on their full sets.
 
-Large groups of near copies share bands, and all pairs of a group are never
-made. First each member is compared with one member of its band, which joins
-most of the group. Then only members that are still in different components
-are compared, within blocks of bounded size, and only pairs that stay likely
-leave the comparison.
+Groups of near copies can be large, and pairs of them are never sent out.
+Classes that share bands, directly or over others, form a cluster. The members
+of a cluster are dealt to blocks of bounded size, with their signatures and
+packed shingle sets, and pairs are compared and decided there. A block returns
+only links that join two of its components, fewer than it has members. A
+cluster of several blocks is then compared across them, leaving out pairs that
+are in one component already.
 """
 
 from __future__ import annotations
@@ -45,8 +47,11 @@ BATCH_HASHES = 32
 #: Probability of similarity below which a pair is given up.
 MISS_PROBABILITY = 1e-6
 
-#: Members of a band that are compared with each other in one place.
-BLOCK_MEMBERS = 1024
+#: Shingles in one block, with so many added for each member.
+BLOCK_SHINGLES, MEMBER_SHINGLES = 400_000, 200
+
+#: Members of a cluster, chosen by a hash, that every block of it has at first.
+PIVOTS = 16
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
 _SKETCH = "n_shingles long, set_hash struct<a: long, b: long>, signature binary"
@@ -136,25 +141,14 @@ def _signatures(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), HASHES)
 
 
-def _similar(percent: int):
-    """A Spark function on two texts: do their full shingle sets overlap enough?"""
-
-    @F.arrow_udf("boolean")
-    def similar(one: pa.Array, other: pa.Array) -> pa.Array:
-        result = []
-        for row in range(0, len(one), 64):
-            sets = [(found, starts) for found, starts in (shingles(texts.slice(row, 64)) for texts in (one, other))]
-            for i in range(len(sets[0][1]) - 1):
-                a, b = (np.unique(found[starts[i] : starts[i + 1]]) for found, starts in sets)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                result.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pa.array(result, pa.bool_())
-
-    return similar
+def shingle_sets(texts: pa.Array) -> pa.Array:
+    """The distinct shingle hashes of each text, packed."""
+    found, starts = shingles(texts)
+    return pa.array([np.unique(found[start:end]).tobytes() for start, end in zip(starts, starts[1:])], pa.binary())
 
 
-def _members(classes: DataFrame) -> DataFrame:
-    """Rows `number, band, id, hub, n` for all bands that several classes share; `hub` is the least of their `n` ids."""
+def _clusters(classes: DataFrame) -> DataFrame:
+    """Rows `id, component` of all classes that share a band with another one, directly or over others."""
 
     @F.arrow_udf("array<long>")
     def hashed(column: pa.Array) -> pa.Array:
@@ -164,88 +158,110 @@ def _members(classes: DataFrame) -> DataFrame:
             found = mix(found << np.uint64(8) | signature[:, place : BANDS * BAND_HASHES : BAND_HASHES])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(signature) + 1) * BANDS, pa.int32()), pa.array(found.ravel().view(np.int64)))
 
-    bands = classes.select(F.posexplode(hashed("signature")).alias("number", "band"), "id")
-    shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    return bands.join(shared, "band")
-
-
-def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Pairs `a, b` with a column of both ids, as `left` and `right`."""
-    left = values.select(F.col("id").alias("a"), F.col(column).alias("left"))
-    right = values.select(F.col("id").alias("b"), F.col(column).alias("right"))
-    return pairs.join(left, "a").join(right, "b")
-
-
-def _hub_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of each member of a band with its hub."""
-
-    @F.arrow_udf("boolean")
-    def likely(left: pa.Array, right: pa.Array) -> pa.Array:
-        rows = np.arange(len(left))
-        found = np.zeros(len(left), bool)
-        found[likely_pairs(_signatures(left), _signatures(right), rows, rows, percent)] = True
-        return pa.array(found)
-
-    pairs = members.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    return _with_both(pairs, classes, "signature").filter(likely("left", "right")).select("a", "b")
-
-
-def _separate_pairs(members: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of members of a band that are in different components.
-
-    Members are dealt to blocks, and each pair of blocks is compared on its
-    own, so no more than two blocks are needed in one place.
-    """
-    labelled = members.select("number", "band", "id", "n").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    rows = (
-        labelled.join(mixed.select("band"), "band")
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "number", "id", "component",
-                F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).cast("long").alias("side"))
-        .join(classes.select("id", "signature"), "id")
-    )
+    bands = classes.select(F.explode(hashed("signature")).alias("band"), "id")
+    shared = bands.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    return connected_components(bands.join(shared, "band").select("a", F.col("id").alias("b")))
+
+
+def _members(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes in clusters, with their shingle sets, the `members` of their cluster, and its number of `blocks`."""
+    inside = classes.select("id", "n_shingles", "signature").join(_clusters(classes), "id").withColumnRenamed("component", "cluster")
+    weight = F.sum(F.col("n_shingles") + MEMBER_SHINGLES)
+    sizes = inside.groupBy("cluster").agg(F.count("*").alias("members"), F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
+    placed = materialize(inside.drop("n_shingles").join(sizes, "cluster"))
+    texts = docs.select(_key().alias("id"), "text").join(placed.select("id"), "id").dropDuplicates(["id"])
+    return materialize(placed.join(texts.select("id", for_each_text(shingle_sets, "binary")("text").alias("shingles")), "id"))
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links `a, b` that join all similar members, as far as they are in one component or share a block."""
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pivot = F.pmod(F.xxhash64(F.lit("pivot"), "id"), "members") < PIVOTS
+    first = members.select(
+        "*", F.col("id").alias("component"), F.lit(True).alias("asks"), F.explode(F.when(pivot, every).otherwise(F.array(own))).alias("block"))
+    links = materialize(_compared(first.withColumn("place", F.xxhash64("cluster", "block")), percent))
+
+    divided = members.filter("blocks > 1")
+    if divided.isEmpty():
+        return links
+    labelled = divided.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = labelled.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    labelled = labelled.join(largest, "cluster")
+    others = labelled.filter(F.col("component") != F.col("largest"))
+    groups = others.groupBy("cluster").agg(F.ceil(F.sum(F.length("shingles") / 8 + MEMBER_SHINGLES) / BLOCK_SHINGLES).alias("groups"))
+    # Everyone outside the largest component is compared with all members, in places of one block and one group of them.
+    group = F.pmod(F.xxhash64(F.lit("group"), "id"), "groups")
+    answering = labelled.join(groups, "cluster").select(
+        *labelled.columns, F.lit(False).alias("asks"), own.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
+    asking = others.join(groups, "cluster").select(*labelled.columns, F.lit(True).alias("asks"), F.explode(every).alias("block"), group.alias("group"))
+    second = answering.union(asking).withColumn("place", F.xxhash64("cluster", "block", "group"))
+    return links.union(_compared(second, percent))
+
+
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Links found among the rows of each `place`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
+            last = batch["place"][-1].as_py() if len(batch) else None
+            if rest and (last is None or last == rest[0]["place"][0].as_py()):
+                rest.append(batch)  # all of one place
+                continue
             table = pa.Table.from_batches([*rest, batch]).combine_chunks()
-            place = table["place"].to_numpy()
-            whole = int(np.searchsorted(place, place[-1])) if len(place) else 0  # the last place may go on
-            yield from _compare_places(table.slice(0, whole), percent)
-            rest = table.slice(whole).to_batches()
+            whole = int(np.searchsorted(table["place"].to_numpy(), last)) if len(table) else 0  # the last place may go on
+            yield from _links_by_place(table.slice(0, whole), percent)
+            rest = table.slice(whole).combine_chunks().to_batches()
         if rest:
-            yield from _compare_places(pa.Table.from_batches(rest).combine_chunks(), percent)
-
-    together = rows.repartition("place").sortWithinPartitions("place", "id")
-    return together.mapInArrow(compare, "a long, b long")
+            yield from _links_by_place(pa.Table.from_batches(rest).combine_chunks(), percent)
 
+    columns = rows.select("place", "id", "component", "asks", "signature", "shingles")
+    return columns.repartition("place").sortWithinPartitions("place", "id").mapInArrow(compare, "a long, b long")
 
-def _compare_places(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of rows with equal `place`, different `component`, and different `side` unless that is -1.
 
-    A pair that shares several bands is returned in the first of them only.
-    """
+def _links_by_place(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     if not len(table):
         return
-    place, number, ids, component, side = (table[name].to_numpy() for name in ("place", "number", "id", "component", "side"))
-    signature = _signatures(table["signature"].combine_chunks())
-    banded = signature[:, : BANDS * BAND_HASHES].reshape(-1, BANDS, BAND_HASHES)
-    for distance in range(1, len(table)):
-        same = np.flatnonzero(place[distance:] == place[:-distance])
-        if not len(same):
-            break
-        after = same + distance
-        asked = (component[same] != component[after]) & ((side[same] != side[after]) | (side[same] < 0))
-        same, after = same[asked], after[asked]
-        found = likely_pairs(signature, signature, same, after, percent)
-        same, after = same[found], after[found]
-        equal = (banded[same] == banded[after]).all(axis=2)
-        first = equal.argmax(axis=1) == number[same]
-        if first.any():
-            yield pa.RecordBatch.from_arrays([pa.array(ids[same[first]]), pa.array(ids[after[first]])], ["a", "b"])
+    place = table["place"].to_numpy()
+    bounds = [0, *(np.flatnonzero(place[1:] != place[:-1]) + 1).tolist(), len(place)]
+    ids, components, asks = (table[name].combine_chunks().to_numpy(zero_copy_only=False) for name in ("id", "component", "asks"))
+    for start, end in zip(bounds, bounds[1:]):
+        sets = [np.frombuffer(found, np.uint64) for found in table["shingles"].slice(start, end - start).to_pylist()]
+        signatures = _signatures(table["signature"].slice(start, end - start).combine_chunks())
+        pairs = joining_pairs(signatures, sets, components[start:end], asks[start:end], percent)
+        if pairs:
+            a, b = np.array(pairs).T + start
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+
+def joining_pairs(signatures: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs that join all components with similar members, at least one of the two in `asks`.
+
+    Each member is compared with those after it in other components: by
+    signatures first, then, where a pair stays likely, on their full sets.
+    """
+    component = np.unique(component, return_inverse=True)[1]
+    sizes = np.array([len(found) for found in sets])
+    starts = np.cumsum(sizes) - sizes
+    kinds, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(kinds), bool)
+    pairs = []
+    for one in range(len(sets) - 1):
+        others = one + 1 + np.flatnonzero((component[one + 1 :] != component[one]) & (asks[one + 1 :] | asks[one]))
+        others = others[likely_pairs(signatures, signatures, np.full(len(others), one), others, percent)]
+        if not len(others):
+            continue
+        mine = shingle[starts[one] : starts[one] + sizes[one]]
+        own[mine] = True
+        begins = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(own[shingle[ragged_range(starts[others], sizes[others])]], begins, dtype=np.int64)
+        own[mine] = False
+        for other in others[100 * shared >= percent * (sizes[one] + sizes[others] - shared)]:
+            if component[other] != component[one]:
+                component[component == component[other]] = component[one]
+                pairs.append((one, int(other)))
+    return pairs
 
 
 def _key() -> Column:
@@ -261,14 +277,8 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
         sketches.filter("n_shingles > 0").groupBy("set_hash", "n_shingles")
         .agg(F.min(row).alias("first"), F.first("signature").alias("signature"))
         .select("*", F.col("first.key").alias("id")))
-    members = materialize(_members(classes))
-    involved = members.select("id").distinct()
-    texts = materialize(docs.select(_key().alias("id"), "text").dropDuplicates(["id"]).join(involved, "id"))
-    confirmed = lambda pairs: _with_both(pairs, texts, "text").filter(_similar(percent)("left", "right")).select("a", "b")
-
-    links = materialize(confirmed(_hub_pairs(members, classes, percent)))
-    more = confirmed(_separate_pairs(members, classes, connected_components(links), percent))
-    linked = materialize(classes.select("id", "first").join(connected_components(links.union(more)), "id"))
+    components = connected_components(_links(_members(docs, classes), percent))
+    linked = materialize(classes.select("id", "first").join(components, "id"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("of_all"))
     of_all = linked.join(firsts, "component").select("id", "of_all")
     by_set = classes.join(of_all, "id", "left").select("set_hash", "n_shingles", F.coalesce("of_all", "first").alias("first"))

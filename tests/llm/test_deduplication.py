@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import SCHEMA, lower, made_up, rows, words
 
@@ -93,15 +94,31 @@ def test_repeated_and_null_ids(spark):
     assert sorted((row.doc_id or 0, row.component_id or 0) for row in found) == [(0, 0)] * 4 + [(0, 1), (1, 1), (1, 1), (2, 1), (2, 2), (3, 3)]
 
 
-def test_chain_of_near_copies_in_small_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("block, pivots", [(400_000, 16), (2000, 0), (2000, 1), (400, 2)])
+def test_chain_of_near_copies_in_small_blocks(spark, monkeypatch, block, pivots):
     """Each text is similar to the next ones only, and the first and the last have nothing in common."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
     stream = made_up(700, 8, 10**6).split()
     texts = {i: " ".join(stream[6 * i : 6 * i + 200]) for i in range(60)} | {100 + i: made_up(200, 100 + i, 10**6) for i in range(5)}
     found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == components(texts)
 
 
+@pytest.mark.parametrize("size", [200, 800])
+def test_links_of_a_group_grow_with_its_members(size):
+    """All pairs are near the limit: copies of one text, with words changed, that are similar to it but often not to each other."""
+    random, base = np.random.default_rng(size), made_up(120, 9, 10**6).split()
+    texts = pa.array([" ".join(f"x{random.integers(10**6)}" if k in set(random.integers(0, 120, 2)) else word for k, word in enumerate(base)) for _ in range(size)])
+    sets = [np.frombuffer(found, np.uint64) for found in near_duplicates.shingle_sets(texts).to_pylist()]
+    signatures = near_duplicates._signatures(near_duplicates.sketch(texts).field("signature"))
+    pairs = near_duplicates.joining_pairs(signatures, sets, np.arange(size), np.ones(size, bool), 85)
+    assert len(pairs) < size
+    for a, b in pairs:
+        shared = len(np.intersect1d(sets[a], sets[b]))
+        assert 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages.remove_repeats(docs).count() == 0
