@@ -11,9 +11,8 @@ Groups of near copies can be large, and pairs of them are never sent out.
 Classes that share bands, directly or over others, form a cluster. The members
 of a cluster are dealt to blocks of bounded size, with their signatures and
 packed shingle sets, and pairs are compared and decided there. A block returns
-only links that join two of its components, fewer than it has members. A
-cluster of several blocks is then compared across them, leaving out pairs that
-are in one component already.
+one row for each member that is linked. A cluster of several blocks is then
+compared across them, leaving out pairs that are in one component already.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ BATCH_HASHES = 32
 MISS_PROBABILITY = 1e-6
 
 #: Shingles in one block, with so many added for each member.
-BLOCK_SHINGLES, MEMBER_SHINGLES = 400_000, 200
+BLOCK_SHINGLES, MEMBER_SHINGLES = 1_000_000, 100
 
 #: Members of a cluster, chosen by a hash, that every block of it has at first.
 PIVOTS = 16
@@ -173,19 +172,20 @@ def _members(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(placed.join(texts.select("id", for_each_text(shingle_sets, "binary")("text").alias("shingles")), "id"))
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links `a, b` that join all similar members, as far as they are in one component or share a block."""
+def _components(members: DataFrame, percent: int) -> DataFrame:
+    """Rows `id, component` of all members with a link."""
     own = F.pmod(F.xxhash64("id"), "blocks")
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64(F.lit("pivot"), "id"), "members") < PIVOTS
     first = members.select(
         "*", F.col("id").alias("component"), F.lit(True).alias("asks"), F.explode(F.when(pivot, every).otherwise(F.array(own))).alias("block"))
-    links = materialize(_compared(first.withColumn("place", F.xxhash64("cluster", "block")), percent))
-
+    linked = materialize(_compared(first.withColumn("place", F.xxhash64("cluster", "block")), percent))
     divided = members.filter("blocks > 1")
     if divided.isEmpty():
-        return links
-    labelled = divided.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        return linked.select("id", "component")
+
+    parts = linked.filter("blocks > 1").select(F.col("component").alias("a"), F.col("id").alias("b"))
+    labelled = divided.join(connected_components(parts), "id", "left").withColumn("component", F.coalesce("component", "id"))
     largest = labelled.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     labelled = labelled.join(largest, "cluster")
     others = labelled.filter(F.col("component") != F.col("largest"))
@@ -196,11 +196,12 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
         *labelled.columns, F.lit(False).alias("asks"), own.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
     asking = others.join(groups, "cluster").select(*labelled.columns, F.lit(True).alias("asks"), F.explode(every).alias("block"), group.alias("group"))
     second = answering.union(asking).withColumn("place", F.xxhash64("cluster", "block", "group"))
-    return links.union(_compared(second, percent))
+    more = _compared(second, percent).select(F.col("component").alias("a"), F.col("id").alias("b"))
+    return linked.filter("blocks = 1").select("id", "component").union(connected_components(parts.union(more)))
 
 
 def _compared(rows: DataFrame, percent: int) -> DataFrame:
-    """Links found among the rows of each `place`."""
+    """The rows of each `place` that are linked there, as `id, component, blocks`; components are named by their least id."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -211,16 +212,16 @@ def _compared(rows: DataFrame, percent: int) -> DataFrame:
                 continue
             table = pa.Table.from_batches([*rest, batch]).combine_chunks()
             whole = int(np.searchsorted(table["place"].to_numpy(), last)) if len(table) else 0  # the last place may go on
-            yield from _links_by_place(table.slice(0, whole), percent)
+            yield from _linked_by_place(table.slice(0, whole), percent)
             rest = table.slice(whole).combine_chunks().to_batches()
         if rest:
-            yield from _links_by_place(pa.Table.from_batches(rest).combine_chunks(), percent)
+            yield from _linked_by_place(pa.Table.from_batches(rest).combine_chunks(), percent)
 
-    columns = rows.select("place", "id", "component", "asks", "signature", "shingles")
-    return columns.repartition("place").sortWithinPartitions("place", "id").mapInArrow(compare, "a long, b long")
+    columns = rows.select("place", "id", "component", "blocks", "asks", "signature", "shingles")
+    return columns.repartition("place").sortWithinPartitions("place", "id").mapInArrow(compare, "id long, component long, blocks long")
 
 
-def _links_by_place(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+def _linked_by_place(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     if not len(table):
         return
     place = table["place"].to_numpy()
@@ -229,14 +230,16 @@ def _links_by_place(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     for start, end in zip(bounds, bounds[1:]):
         sets = [np.frombuffer(found, np.uint64) for found in table["shingles"].slice(start, end - start).to_pylist()]
         signatures = _signatures(table["signature"].slice(start, end - start).combine_chunks())
-        pairs = joining_pairs(signatures, sets, components[start:end], asks[start:end], percent)
-        if pairs:
-            a, b = np.array(pairs).T + start
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+        _, first, which, size = np.unique(
+            joined(signatures, sets, components[start:end], asks[start:end], percent), return_index=True, return_inverse=True, return_counts=True)
+        linked = start + np.flatnonzero(size[which] > 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[linked]), pa.array(ids[start + first[which[linked - start]]]), table["blocks"].combine_chunks().take(pa.array(linked))],
+            ["id", "component", "blocks"])
 
 
-def joining_pairs(signatures: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs that join all components with similar members, at least one of the two in `asks`.
+def joined(signatures: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray, percent: int) -> np.ndarray:
+    """The `component` of each member once those with similar members are joined, at least one of the two in `asks`.
 
     Each member is compared with those after it in other components: by
     signatures first, then, where a pair stays likely, on their full sets.
@@ -246,7 +249,6 @@ def joining_pairs(signatures: np.ndarray, sets: list[np.ndarray], component: np.
     starts = np.cumsum(sizes) - sizes
     kinds, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     own = np.zeros(len(kinds), bool)
-    pairs = []
     for one in range(len(sets) - 1):
         others = one + 1 + np.flatnonzero((component[one + 1 :] != component[one]) & (asks[one + 1 :] | asks[one]))
         others = others[likely_pairs(signatures, signatures, np.full(len(others), one), others, percent)]
@@ -257,11 +259,9 @@ def joining_pairs(signatures: np.ndarray, sets: list[np.ndarray], component: np.
         begins = np.cumsum(sizes[others]) - sizes[others]
         shared = np.add.reduceat(own[shingle[ragged_range(starts[others], sizes[others])]], begins, dtype=np.int64)
         own[mine] = False
-        for other in others[100 * shared >= percent * (sizes[one] + sizes[others] - shared)]:
-            if component[other] != component[one]:
-                component[component == component[other]] = component[one]
-                pairs.append((one, int(other)))
-    return pairs
+        similar = others[100 * shared >= percent * (sizes[one] + sizes[others] - shared)]
+        component[np.isin(component, component[similar])] = component[one]
+    return component
 
 
 def _key() -> Column:
@@ -277,8 +277,7 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
         sketches.filter("n_shingles > 0").groupBy("set_hash", "n_shingles")
         .agg(F.min(row).alias("first"), F.first("signature").alias("signature"))
         .select("*", F.col("first.key").alias("id")))
-    components = connected_components(_links(_members(docs, classes), percent))
-    linked = materialize(classes.select("id", "first").join(components, "id"))
+    linked = materialize(classes.select("id", "first").join(_components(_members(docs, classes), percent), "id"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("of_all"))
     of_all = linked.join(firsts, "component").select("id", "of_all")
     by_set = classes.join(of_all, "id", "left").select("set_hash", "n_shingles", F.coalesce("of_all", "first").alias("first"))

@@ -105,18 +105,17 @@ def test_chain_of_near_copies_in_small_blocks(spark, monkeypatch, block, pivots)
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == components(texts)
 
 
-@pytest.mark.parametrize("size", [200, 800])
-def test_links_of_a_group_grow_with_its_members(size):
-    """All pairs are near the limit: copies of one text, with words changed, that are similar to it but often not to each other."""
-    random, base = np.random.default_rng(size), made_up(120, 9, 10**6).split()
-    texts = pa.array([" ".join(f"x{random.integers(10**6)}" if k in set(random.integers(0, 120, 2)) else word for k, word in enumerate(base)) for _ in range(size)])
+def test_group_of_copies_near_the_limit():
+    """Copies of one text with changed words, many of them similar to the text but not to each other."""
+    random, base, size = np.random.default_rng(1), made_up(200, 9, 10**6).split(), 250
+    changed = [set(random.integers(0, 200, 1 + i % 3).tolist()) for i in range(size)]
+    texts = pa.array([" ".join(f"x{random.integers(10**6)}" if k in places else word for k, word in enumerate(base)) for places in changed])
     sets = [np.frombuffer(found, np.uint64) for found in near_duplicates.shingle_sets(texts).to_pylist()]
     signatures = near_duplicates._signatures(near_duplicates.sketch(texts).field("signature"))
-    pairs = near_duplicates.joining_pairs(signatures, sets, np.arange(size), np.ones(size, bool), 85)
-    assert len(pairs) < size
-    for a, b in pairs:
-        shared = len(np.intersect1d(sets[a], sets[b]))
-        assert 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared)
+    found = near_duplicates.joined(signatures, sets, np.arange(size), np.ones(size, bool), 85)
+    want = components(dict(enumerate(texts.to_pylist())), 85)
+    assert 1 < len(set(found)) < size - 10
+    assert [min(np.flatnonzero(found == label)) for label in found] == [want[i][1] for i in range(size)]
 
 
 def test_empty_table(spark):
