@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from ratinglens.functions.events import decode_rating_events, encode_rating_event
 from ratinglens.operators import activity
 from ratinglens.operators import catalog as cat
-from ratinglens.operators import cleaning, evaluation, profiling, recommend, reports, serving
+from ratinglens.operators import cleaning, evaluation, profiling, recommend, reports, serving, similar
 from ratinglens.operators import submissions as subs
 from ratinglens.plans import jobs
 from ratinglens.session import materialize, work_dir
 from ratinglens.sources import tables as t
+from ratinglens.sources.keyed_table import RatingTable
 from ratinglens.sources.rating_log import append_rating_log, read_rating_log
 from ratinglens.sources.store import read_store_table, write_store_table
 from ratinglens.streaming.ingest import (
     IngestPaths, follow_folder, read_ingested, read_rating_stream, run_ingest,
 )
+from ratinglens.streaming.new_raters import read_suggestions, start_suggestions
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
@@ -348,6 +350,11 @@ def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_for_user(model, t.rating_log(spark, data_dir), PAGE_USER)
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every well-liked movie, the ten movies most often liked by the same users."""
+    return similar.similar_movies(similar.likes(_cleaned_log(spark, data_dir)))
+
+
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out liked movies that the model's lists and plain popularity lists contain."""
     parts = materialize(_fixed_split(spark, data_dir))
@@ -493,6 +500,19 @@ def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_ratings(spark, f"{root}/table")
 
 
+def recommend_new_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions for users who rated since the last training, made while their ratings stream in."""
+    root = work_dir(spark, "new-raters")
+    log = cleaning.drop_incomplete(t.rating_log(spark, data_dir))
+    similar_movies(spark, data_dir).write.parquet(f"{root}/lists")
+    ratings = RatingTable(spark, f"{root}/ratings")
+    ratings.seed(log)
+    query = start_suggestions(_topic(spark, data_dir), ratings, f"{root}/lists", f"{root}/suggestions",
+                              f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_suggestions(spark, f"{root}/suggestions")
+
+
 def live_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per rating value of the topic's valid events, streamed."""
     root = work_dir(spark, "live-distribution")

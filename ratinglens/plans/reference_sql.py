@@ -15,6 +15,8 @@ from importlib import resources
 _FRAGMENTS = {
     "catalog_year": "_catalog_year",
     "merged": "_merged",
+    "similar": "_similar",
+    "current": "_current",
     "cleaned_log": "_cleaned_log",
     "split": "_split",
     "fixed_score": "_fixed_score",
