@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ratinglens.functions.ratings import (
     SPLIT_SEED, SPLIT_TRAIN_PERCENT, is_complete, is_training,
 )
+from ratinglens.operators.components import connected_components
+from ratinglens.operators.joins import dimension_join
 
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
@@ -36,6 +38,28 @@ def dedup_latest(ratings: DataFrame) -> DataFrame:
                     F.col("w.timestamp").alias("timestamp")))
 
 
+def same_movies(catalog: DataFrame) -> DataFrame:
+    """``id, component`` of catalog ids that share a title, directly or over others; the lowest id names them."""
+    lines = catalog.select("movieId", "title").distinct()
+    titles = lines.groupBy("title").agg(F.min("movieId").alias("a"), F.count("*").alias("n")).where(F.col("n") > 1)
+    return connected_components(lines.join(titles, "title").select("a", F.col("movieId").alias("b")))
+
+
+def unify_movie_ids(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The current rating per user and movie, with one id for all ids of a movie.
+
+    ``userId, movieId, rating, timestamp, old_ids``, the last the number of
+    ids under which the user rated the movie. Ids are those of one movie if
+    catalog lines give them the same title.
+    """
+    one_id = same_movies(catalog).withColumnRenamed("id", "movieId")
+    renamed = dimension_join(dedup_latest(ratings), one_id, "movieId", "left", size_source=catalog)
+    latest = F.max(F.struct("timestamp", "rating")).alias("w")
+    return (renamed.groupBy("userId", F.coalesce("component", "movieId").alias("movieId"))
+            .agg(latest, F.count("*").alias("old_ids"))
+            .select("userId", "movieId", F.col("w.rating").alias("rating"), F.col("w.timestamp").alias("timestamp"), "old_ids"))
+
+
 def dedup_any(ratings: DataFrame) -> DataFrame:
     """One arbitrary complete row per ``(userId, movieId)``."""
     return drop_incomplete(ratings).dropDuplicates(["userId", "movieId"])

@@ -318,6 +318,38 @@ def column_series(df: DataFrame, col: str, order_by: Sequence[str]) -> DataFrame
             .select("position", F.col("_value").alias("value")))
 
 
+def line_chart_points(df: DataFrame, columns: Sequence[str], order_by: Sequence[str],
+                      intervals: int = 1000) -> DataFrame:
+    """``column, interval, position, value``: the points of ``columns`` that a line chart can show.
+
+    Rows are put in ``order_by`` order, NULL first and NaN last, and their
+    positions dealt to ``intervals`` of equal length. Each interval keeps a
+    column's first, last, lowest and highest value, the latter two where they
+    come first, so no peak or dip is lost and the result has at most four
+    points per interval and column. NULL and NaN are no values.
+    """
+    rows = with_running_total(df.select(*dict.fromkeys([*order_by, *columns])), list(order_by))
+    total = rows.count()
+    interval = F.call_function("div", (F.col("position") - 1) * intervals, F.lit(max(total, 1)).cast("bigint")).cast("int")
+    at, kept = F.col("position"), {}
+    for name in columns:
+        value = F.col(name).cast("double")
+        is_value = value.isNotNull() & ~F.isnan(value)
+        kept[name] = [
+            F.min(F.when(is_value, F.struct(at.alias("position"), value.alias("value")))),
+            F.max(F.when(is_value, F.struct(at.alias("position"), value.alias("value")))),
+            F.min(F.when(is_value, F.struct(value.alias("value"), at.alias("position")))),
+            F.max(F.when(is_value, F.struct(value.alias("value"), (-at).alias("position")))),
+        ]
+    points = rows.groupBy(interval.alias("interval")).agg(
+        *[point.alias(f"{name}_{k}") for name, found in kept.items() for k, point in enumerate(found)])
+    each = F.array(*[
+        F.struct(F.lit(name).alias("column"), F.abs(F.col(f"{name}_{k}")["position"]).alias("position"), F.col(f"{name}_{k}")["value"].alias("value"))
+        for name in columns for k in range(4)])
+    return (points.select("interval", F.explode(F.array_distinct(each)).alias("p"))
+            .where(F.col("p.position").isNotNull()).select("p.column", "interval", "p.position", "p.value"))
+
+
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01,
                     exact_below: int = 1000) -> int:
     """Estimated number of distinct non-NULL values of ``col``.

@@ -17,6 +17,7 @@ from ratinglens.functions.titles import search_title
 from ratinglens.operators.catalog import best_poster_per_key
 from ratinglens.operators.cleaning import dedup_latest
 from ratinglens.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
+from ratinglens.operators.ordering import with_running_total
 from ratinglens.schemas import PLACEHOLDER_POSTER
 from ratinglens.session import materialize
 from ratinglens.sources.tables import catalog_lines
@@ -141,6 +142,28 @@ def serve_recommendations(visits: DataFrame, store: DataFrame, catalog: DataFram
         "visitId", "userId", "rank", "movieId", "score", "title", "poster")
 
 
+def missing_poster_lookups(visits: DataFrame, store: DataFrame, catalog: DataFrame, posters: DataFrame,
+                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Search titles that visited pages show but the poster cache lacks, most visited first.
+
+    ``rank, search_title, visits, visitors, movies``. Visits are counted per
+    user before they meet the lists, so a frequent visitor costs one row per
+    title. A visit counts once for a title, whatever number of movies have it.
+    """
+    entries = first_entries(_entries(store).where(F.col("movieId").isNotNull()), "storeKey").select("storeKey", "movieId")
+    titles = catalog.select("movieId", search_title("title").alias("search_title")).distinct()
+    lacking = titles.join(posters.select(F.col("searchTitle").alias("search_title")), "search_title", "left_anti")
+    visitors = (visits.where(F.col("userId").isNotNull()).groupBy("userId").agg(F.count("*").alias("visits"))
+                .select(serving_key("userId").alias("storeKey"), "visits"))
+    shown = materialize(dimension_join(entries.join(visitors, "storeKey"), lacking, "movieId", "inner", size_source=catalog,
+                                       max_broadcast_rows=max_broadcast_rows))
+    movies = shown.select("search_title", "movieId").distinct().groupBy("search_title").agg(F.count("*").alias("movies"))
+    counts = (shown.select("search_title", "storeKey", "visits").distinct().groupBy("search_title")
+              .agg(F.sum("visits").alias("visits"), F.count("*").alias("visitors")).join(movies, "search_title"))
+    return with_running_total(counts, [F.desc("visits"), F.asc("search_title")], name="rank").select(
+        "rank", "search_title", "visits", "visitors", "movies")
+
+
 def recommendation_uptake(visits: DataFrame, store: DataFrame, events: DataFrame) -> DataFrame:
     """How often visitors rate a movie of their stored list after first seeing it.
 

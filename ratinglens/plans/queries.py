@@ -25,6 +25,7 @@ from ratinglens.sources import tables as t
 from ratinglens.sources.keyed_table import RatingTable
 from ratinglens.sources.rating_log import append_rating_log, read_rating_log
 from ratinglens.sources.store import read_store_table, write_store_table
+from ratinglens.streaming.active import read_active_raters, start_active_raters
 from ratinglens.streaming.ingest import (
     IngestPaths, follow_folder, read_ingested, read_rating_stream, run_ingest,
 )
@@ -231,6 +232,12 @@ def rating_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_series(_merged(spark, data_dir), "rating", SERIES_ORDER)
 
 
+def line_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric merged column as the points a line chart can show, with every peak and dip."""
+    return profiling.line_chart_points(_merged(spark, data_dir), ("userId", "movieId", "rating", "timestamp", "year"),
+                                       (*SERIES_ORDER, "year"))
+
+
 def approx_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users of the ratings file (exact for few users)."""
     n = profiling.approx_distinct(t.rating_history(spark, data_dir), "userId")
@@ -254,6 +261,11 @@ def dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned_log(spark, data_dir)
 
 
+def unify_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings of the log with one id per movie where the catalog lists a title under several."""
+    return cleaning.unify_movie_ids(t.rating_log(spark, data_dir), t.movie_catalog(spark, data_dir))
+
+
 def distinct_log_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of the complete log rows."""
     return cleaning.distinct_ids(t.rating_log(spark, data_dir), "userId")
@@ -417,6 +429,12 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         t.movie_catalog(spark, data_dir), t.poster_cache(spark, data_dir))
 
 
+def plan_poster_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poster lookups that visited recommendation pages still lack, most visited first."""
+    return serving.missing_poster_lookups(t.page_visits(spark, data_dir), t.rec_store(spark, data_dir),
+                                          t.movie_catalog(spark, data_dir), t.poster_cache(spark, data_dir))
+
+
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors rate a recommended movie after seeing it, per place in the list."""
     events = decode_rating_events(t.rating_stream(spark, data_dir)).where(F.col("reason").isNull())
@@ -532,6 +550,14 @@ def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trending_movies(spark, f"{root}/table")
 
 
+def active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different users who rate per day, week, month and in total, from one summary per day."""
+    root = work_dir(spark, "active-raters")
+    query = start_active_raters(_topic(spark, data_dir), f"{root}/table", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_active_raters(spark, f"{root}/table")
+
+
 # ----------------------------------------------------------------- activity
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

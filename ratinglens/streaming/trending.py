@@ -1,7 +1,7 @@
 """Each day's most rated movies, kept up to date from the rating topic.
 
 The stream passes every (day, movie, user) on once; what it has passed on is
-kept in the state store. Each micro-batch writes its new users per day and
+kept in the state store until no event of that day can come any more. Each micro-batch writes its new users per day and
 movie to a folder named after the batch, which a retried batch replaces, so
 neither batch boundaries nor restarts change the counts.
 """
@@ -18,6 +18,10 @@ from ratinglens.streaming.ingest import create_table
 # Events older than this when they reach the topic are left out, in seconds.
 MAX_AGE = 30 * 24 * 3600
 
+# How much earlier a message may have been appended than others that were read
+# before it, in seconds. Topic partitions are not read in step.
+MAX_LAG = 7 * 24 * 3600
+
 COUNTS_SCHEMA = "day date, movieId bigint, users bigint"
 
 
@@ -35,15 +39,23 @@ def daily_raters(messages: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
 
 
 def start_trending_movies(messages: DataFrame, table_path: str, checkpoint: str,
-                          fmt: str = "parquet", available_now: bool = False) -> StreamingQuery:
-    """Count the distinct users of each movie and day while the stream runs."""
+                          fmt: str = "parquet", available_now: bool = False,
+                          max_lag: int = MAX_LAG) -> StreamingQuery:
+    """Count the distinct users of each movie and day while the stream runs.
+
+    The state of a day is removed once events of a day later by ``MAX_AGE``,
+    ``max_lag`` and a day have been read.
+    """
     create_table(messages.sparkSession, COUNTS_SCHEMA, f"{table_path}/batch=-1", fmt)
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("day", "movieId").agg(F.count("*").alias("users"))
          .write.format(fmt).mode("overwrite").save(f"{table_path}/batch={batch_id}"))
 
-    writer = (daily_raters(messages).dropDuplicates(["day", "movieId", "userId"]).writeStream
+    # A day's state ends when the newest day is older than this; an event is at most a day later than its day's start.
+    keep = f"{MAX_AGE + max_lag + 24 * 3600} seconds"
+    raters = daily_raters(messages).withColumn("begins", F.col("day").cast("timestamp")).withWatermark("begins", keep)
+    writer = (raters.dropDuplicates(["begins", "movieId", "userId"]).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write_counts))
     if available_now:
         writer = writer.trigger(availableNow=True)

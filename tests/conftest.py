@@ -6,6 +6,8 @@ import pytest
 
 TESTS = os.path.dirname(os.path.abspath(__file__))
 sys.path[:0] = [os.path.dirname(TESTS), TESTS]
+# Python workers on executors import the library from this checkout.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(TESTS), os.environ.get("PYTHONPATH")]))
 
 from compare import data_root
 
