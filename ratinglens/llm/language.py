@@ -24,8 +24,14 @@ from ratinglens.llm.word_arrays import LOWER_CASE, for_each_text, text_bytes
 #: Texts per language that the model is trained on.
 SAMPLE_PER_LANGUAGE = 600
 
-#: Share of known texts that the rejection threshold may lose.
-REJECTED_SHARE = 0.001
+#: Share of texts, known or in a language left out, that may lie beyond the bounds between which rejection begins.
+OUTSIDE_SHARE = 0.1
+
+#: Share of a language's texts that must have a subword for the language to have it. Texts quote other languages.
+COMMON_SHARE = 0.1
+
+#: A text is taken to have so many more subwords of its language, so that very short ones are not rejected by chance.
+ASSUMED_KNOWN = 10
 
 #: What texts without any letter are said to be.
 UNDETERMINED = "und"
@@ -87,26 +93,35 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """`weights` holds each bucket's embedding already multiplied by the softmax layer."""
+    """Two columns for each language: `weights` has each bucket's embedding, already multiplied by the softmax layer, and then whether the language has it.
+
+    The softmax tells languages apart, but is as sure of a text in none of them.
+    Such a text has many subwords that its supposed language lacks, and is
+    rejected if its share of known ones is below `least_known`.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    least_score: float = 0.0
+    least_known: float = 0.0
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+    def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and language the probability, and the share of subwords that the language has."""
+        total, count = np.zeros((len(texts), 2 * len(self.languages))), np.zeros((len(texts), 1))
         for buckets, starts in subwords(texts):
             total += _sum_rows(self.weights[buckets], starts)
-            count += np.diff(starts)
-        return _softmax((total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature)
+            count[:, 0] += np.diff(starts)
+        logits, known = np.hsplit(total, 2)
+        return _softmax((logits / np.maximum(count, 1) + self.bias) / self.temperature), (known + ASSUMED_KNOWN) / (count + ASSUMED_KNOWN)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        chances, known = self.probabilities(texts), _has_letter(texts)
-        score = np.where(known, chances.max(axis=1), 0.0)
-        names = np.array([*self.languages, UNDETERMINED], object)[np.where(known, chances.argmax(axis=1), -1)]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= self.least_score))], ["lang", "score", "accepted"])
+        (chances, known), letters = self.probabilities(texts), _has_letter(texts)
+        best = chances.argmax(axis=1)
+        score = np.where(letters, chances.max(axis=1), 0.0)
+        names = np.array([*self.languages, UNDETERMINED], object)[np.where(letters, best, -1)]
+        accepted = letters & (known[np.arange(len(best)), best] >= self.least_known)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(accepted)], ["lang", "score", "accepted"])
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -132,17 +147,21 @@ def train_language_model(labelled: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -
     names = sample["lang"].to_pylist()
     languages = sorted(set(names))
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1))
+        return LanguageModel([UNDETERMINED], np.zeros((1 << BUCKET_BITS, 2), np.float32), np.zeros(1))
     target = np.array([languages.index(name) for name in names])
     buckets, shares = lists(sample["buckets"]), lists(sample["shares"])
     random = np.random.default_rng(0)
     order = random.permutation(len(target))
     kept_back = order[: len(order) // 5]
     embeddings, layer, bias = _descend(buckets, shares, target, order[len(kept_back) :], len(languages), random)
-    model = LanguageModel(languages, (embeddings @ layer).astype(np.float32), bias)
+    texts_with, fitted = np.zeros((1 << BUCKET_BITS, len(languages)), np.int32), order[len(kept_back) :]
+    for i in fitted:
+        texts_with[buckets[i], target[i]] += 1
+    common = texts_with > COMMON_SHARE * np.bincount(target[fitted], minlength=len(languages))
+    model = LanguageModel(languages, np.hstack([embeddings @ layer, common]).astype(np.float32), bias)
     if len(kept_back):
-        logits = np.stack([shares[i] @ model.weights[buckets[i]] for i in kept_back]) + bias
-        _calibrate(model, logits, target[kept_back])
+        logits, known = np.hsplit(np.stack([shares[i] @ model.weights[buckets[i]] for i in kept_back]), 2)
+        _calibrate(model, logits + bias, known, target[kept_back])
     return model
 
 
@@ -168,13 +187,20 @@ def _descend(buckets: list, shares: list, target: np.ndarray, rows: np.ndarray,
     return embeddings, layer, bias
 
 
-def _calibrate(model: LanguageModel, logits: np.ndarray, target: np.ndarray) -> None:
-    """Set the temperature of least cross entropy, and the score that all but a small share of known texts reach."""
+def _calibrate(model: LanguageModel, logits: np.ndarray, known: np.ndarray, target: np.ndarray) -> None:
+    """Set the temperature of least cross entropy, and the share of known subwords that a text needs.
+
+    To each text, the other languages are what a model without its own would
+    know. The share needed is a quarter of the way from what most texts have
+    then at most to what most have of their own language at least.
+    """
     rows = np.arange(len(target))
     loss = {t: -np.log(_softmax(logits / t)[rows, target] + 1e-12).mean() for t in np.geomspace(0.05, 5, 40)}
     model.temperature = float(min(loss, key=loss.get))
-    scores = _softmax(logits / model.temperature).max(axis=1)
-    model.least_score = float(min(np.quantile(scores, REJECTED_SHARE), 0.5))
+    own = np.arange(len(model.languages)) == target[:, None]
+    least = np.quantile(known[own], OUTSIDE_SHARE)
+    most = np.quantile(np.where(own, 0, known).max(axis=1), 1 - OUTSIDE_SHARE)
+    model.least_known = float(min(least, most + (least - most) / 4))
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:

@@ -18,12 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratinglens.session import materialize
+
 #: Words in a block.
 BLOCK_WORDS = 128
 
 #: Blocks in an output shard.
 SHARD_BLOCKS = 4096
 
+#: Shards that have a source's proportional share together. Within them it is drawn at random.
+GROUP_SHARDS = 64
+
 #: How often a source may be repeated at most.
 MAX_REPEATS = 2
 
@@ -34,7 +39,6 @@ MAX_SOURCES = 100_000
 GROUP_DOCUMENTS = 2000
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SPLIT_AT_ONCE = 500_000_000  # most slots that a hypergeometric draw can choose from
 
 
 def word_count(text: Column | str) -> Column:
@@ -65,18 +69,21 @@ def _random(*key: int) -> np.random.Generator:
 def _shard_quota(slots: np.ndarray, size: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """First slot and number of slots of every source in one shard of `size` slots.
 
-    The shards are halved again and again. What each source has in the left
-    half is drawn without replacement from what it has in both, which is a
-    multinomial draw given each source's total.
+    The shards are halved again and again. As long as the halves are groups of
+    `GROUP_SHARDS`, each source has its proportional share of both. Within such
+    a group, what a source has in the left half is drawn without replacement
+    from what it has in both, which is a multinomial draw given the group's total.
     """
     total = int(slots.sum())
     first, low, high = np.zeros_like(slots), 0, -(-total // size)
     while high - low > 1:
-        middle = (low + high) // 2
+        groups = -(-(high - low) // GROUP_SHARDS)
+        middle = low + groups // 2 * GROUP_SHARDS if groups > 1 else (low + high) // 2
         left_size = min(middle * size, total) - low * size
-        if slots.sum() > _SPLIT_AT_ONCE:  # too many to deviate from the mean by much
-            left = np.diff(np.round(np.cumsum(slots) * (left_size / slots.sum())).astype(np.int64), prepend=0)
-            left = np.minimum(left, slots)
+        if groups > 1:
+            ends = [int(end) * left_size // int(slots.sum()) for end in np.cumsum(slots)]
+            left = np.minimum(np.diff(ends, prepend=0), slots)
+            left[np.argmax(slots - left)] += left_size - left.sum()
         else:
             left = _random(seed, low, high).multivariate_hypergeometric(slots, left_size, method="marginals")
         if shard < middle:
@@ -148,11 +155,11 @@ class SourceMix:
         #: `doc_id, text, size` and the columns of `sources`.
         self.sized = sized.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
-    def pieces(self) -> DataFrame:
-        """Rows `source_no, block, begin, doc_id, n_words, text`: the part of each document that lies in each block.
+    def placed(self) -> DataFrame:
+        """The rows of `sized` with words, and in `first` and `end` their place among the words of their source.
 
-        `begin` is the place of its first word in the source. Places come from
-        running sums within small groups of documents and over the groups.
+        Places come from running sums within small groups of documents and
+        over the groups. No two documents of a source have the same.
         """
         groups = max(1, self.documents // GROUP_DOCUMENTS)
         grouped = self.sized.filter("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
@@ -160,21 +167,31 @@ class SourceMix:
         parts = grouped.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
         parts = parts.select("source_no", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("part_begin"))
         within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-        placed = grouped.withColumn("begin", F.coalesce(F.sum("size").over(within), F.lit(0))).join(parts, ["source_no", "part"])
-        begin, end = F.col("part_begin") + F.col("begin"), F.col("part_begin") + F.col("begin") + F.col("size")
-        words = F.regexp_extract_all("text", F.lit(rf"({_WORD}[\x20\x09-\x0D]*)"), 1)
-        placed = placed.select("source_no", "doc_id", words.alias("words"), begin.alias("first"), end.alias("end"))
+        first = F.col("part_begin") + F.coalesce(F.sum("size").over(within), F.lit(0))
+        return grouped.join(parts, ["source_no", "part"]).withColumn("first", first).withColumn("end", F.col("first") + F.col("size")).drop("part", "part_begin")
+
+    def _in_blocks(self, placed: DataFrame) -> DataFrame:
+        """Each row once for every block that it has words in, from `start` on, `n_words` of them."""
         length = self.block_words
         spread = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / length), F.floor((F.col("end") - 1) / length))))
-        start = F.greatest("first", F.col("block") * length)
-        count = F.least("end", (F.col("block") + 1) * length) - start
-        text = F.array_join(F.slice("words", (start - F.col("first") + 1).cast("int"), count.cast("int")), "")
-        return spread.select("source_no", "block", start.alias("begin"), "doc_id", count.alias("n_words"), text.alias("text"))
+        spread = spread.withColumn("start", F.greatest("first", F.col("block") * length))
+        return spread.withColumn("n_words", F.least("end", (F.col("block") + 1) * length) - F.col("start"))
+
+    def pieces(self) -> DataFrame:
+        """Rows `source_no, block, begin, doc_id, n_words, text`: the part of each document that lies in each block.
+
+        `begin` is the place of its first word in the source.
+        """
+        words = F.regexp_extract_all("text", F.lit(rf"({_WORD}[\x20\x09-\x0D]*)"), 1)
+        spread = self._in_blocks(self.placed().select("source_no", "doc_id", words.alias("words"), "first", "end"))
+        text = F.array_join(F.slice("words", (F.col("start") - F.col("first") + 1).cast("int"), F.col("n_words").cast("int")), "")
+        return spread.select("source_no", "block", F.col("start").alias("begin"), "doc_id", "n_words", text.alias("text"))
 
     def slots(self) -> DataFrame:
         """Rows `shard, slot, source_no, block`."""
         blocks = np.array([-(-size // self.block_words) for size in self.sizes], np.int64)
-        wanted = np.round(np.array(self.targets) / self.block_words).astype(np.int64)
+        # A source's last block is short, which counts where there are few.
+        wanted = np.round(np.array(self.targets) * blocks / np.maximum(self.sizes, 1)).astype(np.int64)
         full = np.array(self.targets) >= MAX_REPEATS * np.array(self.sizes)
         return _slots(self.spark, blocks, np.where(full, MAX_REPEATS * blocks, np.minimum(wanted, MAX_REPEATS * blocks)), self.shard_blocks, self.seed)
 
@@ -194,5 +211,9 @@ class SourceMix:
 
     def taken(self) -> DataFrame:
         """For every document `doc_id, size, source_size, target`, and in `taken` how many of its words the mix has, repeats counted."""
-        taken = self.mixed().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-        return self.sized.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        placed = materialize(self.placed().drop("text"))  # so texts are read once
+        blocks = self._in_blocks(placed.select("source_no", "first", "end"))
+        taken = self.slots().hint("merge").join(blocks, ["source_no", "block"]).groupBy("source_no", "first").agg(F.sum("n_words").alias("taken"))
+        columns = ["doc_id", "size", "source_size", "target"]
+        found = placed.join(taken, ["source_no", "first"], "left").select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"))
+        return found.union(self.sized.filter("size = 0").select(*columns, F.lit(0).cast("long")))

@@ -306,5 +306,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     hash of the text decides between equal ids. Of rows with equal `doc_id`
     and text, null or not, any one stands for all.
     """
-    others = _groups(docs, percent).filter(F.col("key") != F.col("first.key")).select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", _key()).dropDuplicates(["_key"]).join(others, "_key", "left_anti").select(docs.columns)
+    # The columns are packed, as any name of a new one could be taken.
+    rows = docs.select(_key().alias("key"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    others = _groups(docs, percent).filter(F.col("key") != F.col("first.key")).select("key").distinct()
+    return rows.dropDuplicates(["key"]).join(others, "key", "left_anti").select("row.*")

@@ -260,6 +260,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages, with the columns they came with. Those left without any word go."""
-    result = remove_repeats(docs)
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`").alias(f"_{name}") for name in others)).alias("row"))
+    result = remove_repeats(packed)
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["n_words"])
-    return result.filter((F.col("n_words") == 0) | (removed < F.col("n_words"))).select(*docs.columns)
+    return result.filter((F.col("n_words") == 0) | (removed < F.col("n_words"))).select(
+        *[F.col(f"row.`_{name}`").alias(name) if name in others else F.col(name) for name in docs.columns])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from texts import SCHEMA, made_up, rows, words
 
 from ratinglens.llm import conversations, mixing
@@ -57,6 +58,29 @@ def test_blocks_hold_the_words_of_their_documents(spark):
     assert len({(row.shard, row.slot) for row in blocks}) == len(blocks)
 
 
+def test_mix_of_small_sources_repeated_and_null_ids(spark):
+    """Rows are documents of their own, and a source of less than a block comes near its target."""
+    table = [(1, made_up(1000, 1), "a"), (1, made_up(1000, 1), "a"), (None, made_up(700, 2), "a"), (None, None, "a"), (2, "", None)]
+    found = mixing.SourceMix(spark.createDataFrame(table, "doc_id long, text string, source string")).taken().collect()
+    assert sorted((row.doc_id or 0, row["size"], row.taken) for row in found) == [(0, 0, 0), (0, 700, 700), (1, 1000, 1000), (1, 1000, 1000), (2, 0, 0)]
+    table = [(i, made_up(20, i), source) for i, source in enumerate("abc")]
+    found = mixing.SourceMix(spark.createDataFrame(table, "doc_id long, text string, source string"), (3, 1, 2), 1.5).taken().collect()
+    assert sorted(row.taken for row in found) == [20, 40, 40]
+
+
+def test_shards_of_a_large_mix_add_up():
+    """Groups of shards have proportional shares, and all slots are in one shard each."""
+    import numpy as np
+
+    slots = np.array([70_001, 5, 0, 129_999])
+    quota = [mixing._shard_quota(slots, 1000, shard, 3) for shard in range(201)]
+    assert [int(count.sum()) for _, count in quota] == [1000] * 200 + [5]
+    assert (sum(count for _, count in quota) == slots).all()
+    for (first, count), (following, _) in zip(quota, quota[1:]):
+        assert (first + count == following).all()
+    assert abs(quota[64][0][0] - 64 * 350) < 100 and np.std([count[0] for _, count in quota[:200]]) > 5
+
+
 def test_mix_of_nothing(spark):
     mix = mixing.SourceMix(spark.createDataFrame([], SCHEMA))
     assert mix.taken().count() == mix.packed().count() == 0
@@ -65,10 +89,13 @@ def test_mix_of_nothing(spark):
 def test_pipeline_stages(spark, odd_documents, odd_dir):
     import corpus_pipeline
 
-    for docs in (odd_documents, spark.createDataFrame([*rows(), (99, made_up(9), None, None, None, None)], SCHEMA)):
+    clashing = spark.createDataFrame([*rows(), (99, made_up(9), None, None, None, None)], SCHEMA).withColumn("_key", F.lit("mine")).withColumn("key", F.lit(7))
+    for docs in (odd_documents, clashing):
         columns = docs.columns
         for _, stage in corpus_pipeline.STAGES[:-1]:
             left = stage(spark, docs, odd_dir).checkpoint()
             assert left.columns == columns and left.count() <= docs.count()
             docs = left
+        if docs.columns == clashing.columns:
+            assert {(row.n_words, row._key, row.key) for row in docs.filter("doc_id < 99").collect()} == {(-1, "mine", 7)}
         assert corpus_pipeline.training_mix(spark, docs, odd_dir).count() > 0

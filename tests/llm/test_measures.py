@@ -4,6 +4,7 @@ import collections
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 from texts import SCHEMA, lower, made_up, rows, words
 from tokenizers import Tokenizer
@@ -127,3 +128,12 @@ def test_rare_toxic_texts_are_learned(spark):
     assert all(found[i].toxic for i in range(0, 4000, 200))
     assert sum(m.toxic for m in found.values()) <= 40
     assert sum(m.toxic_score for m in found.values()) < 80  # not half of all
+
+
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_texts_in_a_language_left_out_are_rejected(documents, unknown):
+    model = language.train_language_model(documents.filter(F.col("lang") != unknown))
+    found = documents.filter("text is not null and lang is not null").groupBy((F.col("lang") == unknown).alias("is_unknown")).agg(
+        F.avg(language.language("text", model)["accepted"].cast("int")).alias("accepted"))
+    accepted = {row.is_unknown: row.accepted for row in found.collect()}
+    assert accepted[False] >= 0.98 and accepted[True] <= 0.1
