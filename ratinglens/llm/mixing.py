@@ -155,14 +155,14 @@ class SourceMix:
         #: `doc_id, text, size` and the columns of `sources`.
         self.sized = sized.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
-    def placed(self) -> DataFrame:
-        """The rows of `sized` with words, and in `first` and `end` their place among the words of their source.
+    def placed(self, sized: DataFrame) -> DataFrame:
+        """The rows of `sized`, or what is left of its columns, that have words, and in `first` and `end` their place among the words of their source.
 
         Places come from running sums within small groups of documents and
         over the groups. No two documents of a source have the same.
         """
         groups = max(1, self.documents // GROUP_DOCUMENTS)
-        grouped = self.sized.filter("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+        grouped = sized.filter("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
         before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         parts = grouped.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
         parts = parts.select("source_no", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("part_begin"))
@@ -183,7 +183,7 @@ class SourceMix:
         `begin` is the place of its first word in the source.
         """
         words = F.regexp_extract_all("text", F.lit(rf"({_WORD}[\x20\x09-\x0D]*)"), 1)
-        spread = self._in_blocks(self.placed().select("source_no", "doc_id", words.alias("words"), "first", "end"))
+        spread = self._in_blocks(self.placed(self.sized).select("source_no", "doc_id", words.alias("words"), "first", "end"))
         text = F.array_join(F.slice("words", (F.col("start") - F.col("first") + 1).cast("int"), F.col("n_words").cast("int")), "")
         return spread.select("source_no", "block", F.col("start").alias("begin"), "doc_id", "n_words", text.alias("text"))
 
@@ -211,9 +211,10 @@ class SourceMix:
 
     def taken(self) -> DataFrame:
         """For every document `doc_id, size, source_size, target`, and in `taken` how many of its words the mix has, repeats counted."""
-        placed = materialize(self.placed().drop("text"))  # so texts are read once
+        sized = materialize(self.sized.drop("text"))  # so texts are read once
+        placed = materialize(self.placed(sized))
         blocks = self._in_blocks(placed.select("source_no", "first", "end"))
         taken = self.slots().hint("merge").join(blocks, ["source_no", "block"]).groupBy("source_no", "first").agg(F.sum("n_words").alias("taken"))
         columns = ["doc_id", "size", "source_size", "target"]
         found = placed.join(taken, ["source_no", "first"], "left").select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"))
-        return found.union(self.sized.filter("size = 0").select(*columns, F.lit(0).cast("long")))
+        return found.union(sized.filter("size = 0").select(*columns, F.lit(0).cast("long")))
