@@ -93,11 +93,11 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stems from the benchmark, and from which items."""
-    index = contamination.benchmark_index(read_table(spark, data_dir, "benchmark"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", contamination.benchmark_overlap("text", index).alias("f"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), contamination.contaminated(F.col("f")).alias("contaminated"))
+        "row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), contamination.contaminated(F.col("found")).alias("contaminated"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ compared, and runs that follow each other make up the maximal exact repeat.
 Documents are dealt to chunks, hashes to ranges. A chunk sends each range the
 distinct hashes it has there, packed, and gets back those that matter. So a
 passage that very many documents share is sent once per chunk, and no pairs of
-documents are made. The three passes over the texts read one shuffle.
+documents are made. There are far fewer ranges than chunks, and no empty
+messages, so there are never more of them than words. The three passes over the texts read one shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ WINDOW_WORDS = 50
 #: Text bytes of the documents dealt to one chunk, about.
 CHUNK_BYTES = 8_000_000
 
+#: Text bytes for each range of hashes, about. Few ranges keep the messages few and long.
+RANGE_BYTES = 64_000_000
+
 _RESULT = "doc_id long, text string, n_words long, repeats array<struct<first_word: long, n_words: long>>"
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -112,11 +116,13 @@ def _probe(parts: int, block: int) -> Callable[[pa.Table], pa.Table]:
         found, _, several = _per_hash(_join(hashes, np.uint64), _join(ids, np.int64))
         anchors = np.unique(_join(anchors, np.uint64))
         ranges = np.arange(parts + 1, dtype=np.uint64)
-        return pa.table({
+        cuts = np.searchsorted(_part(found, parts), ranges)
+        sent = pa.table({
             "part": np.arange(parts), "chunk": np.full(parts, chunk["chunk"][0].as_py(), np.int64),
-            "probes": _packed(_short(found) | several, np.searchsorted(_part(found, parts), ranges)),
+            "probes": _packed(_short(found) | several, cuts),
             "anchors": _packed(_short(anchors), np.searchsorted(_part(anchors, parts), ranges)),
         })
+        return sent.filter(pa.array(np.diff(cuts) > 0))  # anchors are probes, too
 
     return probe
 
@@ -229,7 +235,7 @@ def _stretches(words: Words, removed: np.ndarray) -> list[list[dict]]:
     return found
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The documents `doc_id, text` and any other columns, without repeated passages.
 
     A word goes if it lies in a run of `window` words that also stands in a
@@ -241,10 +247,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
     counts as the greatest; rows with equal ids do not affect each other.
     """
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parts, block = 1 + size // chunk_bytes, (window + 1) // 2
+    parts, block = 1 + size // range_bytes, (window + 1) // 2
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_words", "repeats")]
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("chunk"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // chunk_bytes)).alias("chunk"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`").alias(f"_{name}") for name in others)).alias("others"))
     chunks = dealt.groupBy("chunk")
 

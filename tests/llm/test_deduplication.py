@@ -38,10 +38,10 @@ def components(texts, percent=near_duplicates.SIMILAR_PERCENT):
     return {doc_id: (len(sets[doc_id]), label[doc_id]) for doc_id in sets}
 
 
-@pytest.mark.parametrize("chunk_bytes", [3000, 8_000_000])
-def test_repeated_passages_equal_plain_version(spark, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes, range_bytes", [(3000, 20_000), (3000, 300), (8_000_000, 64_000_000)])
+def test_repeated_passages_equal_plain_version(spark, chunk_bytes, range_bytes):
     docs = spark.createDataFrame(rows(), SCHEMA)
-    found = repeated_passages.remove_repeats(docs, chunk_bytes=chunk_bytes).collect()
+    found = repeated_passages.remove_repeats(docs, chunk_bytes=chunk_bytes, range_bytes=range_bytes).collect()
     texts = {row[0]: row[1] for row in rows()}
     want = kept_words(texts)
     assert {row.doc_id: words(row.text) for row in found} == want

@@ -58,20 +58,22 @@ def test_repeated_half_is_covered(spark):
     assert all(0.4 < share < 0.6 for share in found[1].coverage) and set(found[2].coverage) == {0.0}
 
 
-def test_contamination_equals_plain_version(spark, odd_documents, odd_dir):
+@pytest.mark.parametrize("part_chars", [contamination.PART_CHARS, 4000])
+def test_contamination_equals_plain_version(spark, odd_documents, odd_dir, part_chars):
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
     table = spark.read.parquet(os.path.join(odd_dir, "benchmark.parquet")).collect()
     items = [(row.item_id, row.text) for row in table] + [(900, "of The"), (901, "..."), (902, None), (None, "the"), (903, table[0].text)]
-    index = contamination.benchmark_index(spark.createDataFrame(items, "item_id long, text string"))
+    items += [(i, f"{table[0].text} {made_up(3, i)}") for i in range(1000, 1010)]  # windows that many items share
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     patterns = collections.defaultdict(set)
     for item_id, text in items:
         own = split(text)
         length = min(len(own), 13)
         for k in range(len(own) - length + 1 if length and item_id is not None else 0):
             patterns[tuple(own[k : k + length])].add(str(item_id))
-    found = measured(odd_documents, contamination.benchmark_overlap("text", index))
+    found = {row.row.doc_id: row.found for row in contamination.benchmark_overlap(odd_documents, benchmark, part_chars=part_chars).collect()}
     for row in odd_documents.collect():
         own, hit, names = split(row.text), set(), set()
         for length in {len(p) for p in patterns}:
@@ -79,7 +81,9 @@ def test_contamination_equals_plain_version(spark, odd_documents, odd_dir):
                 if items_here := patterns.get(tuple(own[k : k + length])):
                     names |= items_here
                     hit |= set(range(k, k + length))
-        assert found[row.doc_id] == (len(own), len(hit), sorted(names))
+        overlap = found[row.doc_id]
+        assert (overlap.n_words, overlap.n_hit, overlap.items) == (len(own), len(hit), sorted(names))
+        assert [k for place in overlap.hits for k in range(place.first_word, place.first_word + place.n_words)] == sorted(hit)
 
 
 def test_empty_benchmark(spark):
