@@ -71,6 +71,20 @@ def decode_store(store: DataFrame) -> DataFrame:
         user.alias("userId"), "position", "movieId", "score")
 
 
+def drop_rated_entries(lists: DataFrame, rated: DataFrame) -> DataFrame:
+    """The ``lists`` that hold movies of ``rated``, without them: ``storeKey, storeValue, removed``.
+
+    ``lists`` has the same columns, ``removed`` counting what went before, and
+    ``rated`` has ``storeKey, movieId``. The other entries stay as they are.
+    """
+    found = (_entries(lists).join(rated, ["storeKey", "movieId"], "left_semi")
+             .groupBy("storeKey").agg(F.collect_list("position").alias("gone")))
+    items = F.try_variant_get(F.try_parse_json("storeValue"), "$", "array<variant>")
+    kept = F.filter(items, lambda e, i: ~F.array_contains("gone", i + 1))
+    return lists.join(found, "storeKey").select(
+        "storeKey", F.to_json(kept).alias("storeValue"), (F.col("removed") + F.size("gone")).alias("removed"))
+
+
 def lookup_recommendations(store: DataFrame, users: DataFrame) -> DataFrame:
     """Stored lists of the given ``userId`` rows: ``userId, position, movieId, score``.
 

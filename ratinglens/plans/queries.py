@@ -29,7 +29,9 @@ from ratinglens.streaming.active import read_active_raters, start_active_raters
 from ratinglens.streaming.ingest import (
     IngestPaths, follow_folder, read_ingested, read_rating_stream, run_ingest,
 )
+from ratinglens.streaming.model_error import read_model_error, start_model_error
 from ratinglens.streaming.new_raters import read_suggestions, start_suggestions
+from ratinglens.streaming.rated_entries import publish_lists, read_lists, start_dropping_rated
 from ratinglens.streaming.state import (
     read_current_ratings, start_current_ratings, start_rating_distribution,
 )
@@ -558,6 +560,30 @@ def active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_active_raters(spark, f"{root}/table")
 
 
+def monitor_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the saved model's error on ratings that arrive after its training."""
+    root = work_dir(spark, "model-error")
+    train = materialize(_fixed_split(spark, data_dir).where(F.col("part") == "train"))
+    mean_rating = train.agg(F.avg("rating")).first()[0]
+    users = movies = spark.createDataFrame([], "id int, features array<float>")
+    if mean_rating is not None:
+        recommend.save_model(recommend.train_als(train), f"{root}/model")
+        model = recommend.load_model(f"{root}/model")
+        users, movies = model.userFactors, model.itemFactors
+    query = start_model_error(_topic(spark, data_dir), users, movies, mean_rating, f"{root}/table", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_model_error(spark, f"{root}/table")
+
+
+def drop_rated_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored recommendations without the movies that their users have rated meanwhile."""
+    root = work_dir(spark, "rated-entries")
+    publish_lists(t.rec_store(spark, data_dir), f"{root}/table")
+    query = start_dropping_rated(_topic(spark, data_dir), f"{root}/table", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_lists(spark, f"{root}/table")
+
+
 # ----------------------------------------------------------------- activity
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

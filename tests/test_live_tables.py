@@ -1,5 +1,8 @@
 """Similar movies, the table of current ratings, and streams that stop and go on."""
 
+import datetime
+import json
+import math
 import os
 import random
 
@@ -8,13 +11,17 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ratinglens.functions.events import decode_rating_events
 from ratinglens.operators import cleaning, profiling, similar
 from ratinglens.plans.reference_sql import reference_sql
 from ratinglens.sources import tables as t
 from ratinglens.sources.keyed_table import RATINGS, RatingTable
 from ratinglens.streaming.active import read_active_raters, start_active_raters
 from ratinglens.streaming.ingest import read_rating_stream
+from ratinglens.streaming.model_error import read_model_error, start_model_error
 from ratinglens.streaming.new_raters import read_suggestions, start_suggestions
+from ratinglens.streaming.rated_entries import publish_lists, read_lists, start_dropping_rated
+from ratinglens.streaming.state import valid_events
 from ratinglens.streaming.trending import daily_raters, read_trending_movies, start_trending_movies
 
 from compare import duck, same_rows
@@ -115,6 +122,66 @@ def test_days_in_slices_and_removed_state(spark, sf001, scratch):
     assert ok, why
 
 
+def test_model_error_after_a_stop(spark, sf001, scratch):
+    """Factors are made up for users and movies with even ids; the others can't be scored."""
+    topic = _slices(t.rating_stream_path(sf001), os.path.join(scratch, "topic"), 3)
+    factor = lambda i, shift: [0.5 + i % 3, shift + i % 5 / 4]
+    events = t.rating_stream(spark, sf001)
+    checked = decode_rating_events(events.withColumn("micros", F.unix_micros("timestamp")), keep=("micros",)).where("reason is null").collect()
+    factors = lambda name, shift: spark.createDataFrame(
+        [(i, factor(i, shift)) for i in {row[name] for row in checked} if i % 2 == 0], "id long, features array<float>")
+    for pattern in ("part-0.parquet", "part-*.parquet", "part-*.parquet"):
+        stream = read_rating_stream(spark, topic, file_glob=pattern, max_files_per_trigger=1)
+        start_model_error(stream, factors("userId", 1), factors("movieId", 0.5), 3.25, f"{scratch}/table", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    weeks = {}
+    for row in checked:
+        day = datetime.date(1970, 1, 1) + datetime.timedelta(row.micros // 86_400_000_000)
+        known = row.userId % 2 == row.movieId % 2 == 0
+        guess = sum(a * b for a, b in zip(factor(row.userId, 1), factor(row.movieId, 0.5)))
+        weeks.setdefault(day - datetime.timedelta(day.weekday()), []).append(((guess - row.rating) ** 2, (3.25 - row.rating) ** 2) if known else None)
+    want = []
+    for week, errors in weeks.items():
+        scored = [e for e in errors if e]
+        means = [math.sqrt(sum(column) / len(scored)) for column in zip(*scored)] or [None, None]
+        want.append((week, len(errors), len(scored), *means))
+    assert any(row[2] for row in want)
+    ok, why = same_rows(read_model_error(spark, f"{scratch}/table").collect(), want)
+    assert ok, why
+
+
+def test_rated_movies_leave_the_lists(spark, sf001, scratch):
+    """Lists of the store and some made-up ones, after a stop and a repeated publication."""
+    topic = _slices(t.rating_stream_path(sf001), os.path.join(scratch, "topic"), 3)
+    rated = {}
+    for row in valid_events(t.rating_stream(spark, sf001)).collect():
+        rated.setdefault(f"user:{row.userId}", set()).add(row.movieId)
+    store = {row.storeKey: row.storeValue for row in t.rec_store(spark, sf001).collect()}
+    made_up = [(key, movie) for key, movies in sorted(rated.items()) for movie in sorted(movies)[:1]][:40]
+    for i, (key, movie) in enumerate(made_up):
+        entries = [{"movieId": movie, "rating": 4.5}, {"movieId": -1, "note": {"a": [1, None]}}, {"movieId": str(movie)}, {"movieId": movie + 0.5}, {"movieId": movie}, {}]
+        store[key] = json.dumps([entries[:1] * 2, entries, [*entries, 7], entries[0]][i % 4])
+    store[f"{made_up[0][0]} "] = store[made_up[0][0]]
+    table = spark.createDataFrame(list(store.items()), "storeKey string, storeValue string")
+    for pattern in ("part-0.parquet", "part-*.parquet"):
+        publish_lists(table, f"{scratch}/table")
+        stream = read_rating_stream(spark, topic, file_glob=pattern, max_files_per_trigger=1)
+        start_dropping_rated(stream, f"{scratch}/table", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    found = {row.storeKey: row for row in read_lists(spark, f"{scratch}/table").collect()}
+    assert found.keys() == store.keys() and sum(row.removed for row in found.values()) >= 40
+    for key, value in store.items():
+        try:
+            entries = json.loads(value)
+        except ValueError:
+            entries = None
+        kept = entries
+        if isinstance(entries, list) and all(isinstance(e, dict) for e in entries):
+            kept = [e for e in entries if not (type(e.get("movieId")) is int and e["movieId"] in rated.get(key, ()))]
+        if kept == entries:
+            assert (found[key].storeValue, found[key].removed) == (value, 0)
+        else:
+            assert (json.loads(found[key].storeValue), found[key].removed) == (kept, len(entries) - len(kept))
+
+
 def test_chart_keeps_every_value_of_few_rows(spark):
     nan = float("nan")
     rows = [(i, value) for i, value in enumerate([1.0, nan, None, 5.0, 5.0, -2.0, 0.0])]
