@@ -10,7 +10,7 @@ compared, and runs that follow each other make up the maximal exact repeat.
 Documents are dealt to chunks, hashes to ranges. A chunk sends each range the
 distinct hashes it has there, packed, and gets back those that matter. So a
 passage that very many documents share is sent once per chunk, and no pairs of
-documents are made. There are far fewer ranges than chunks, and no empty
+documents are made. There are fewer ranges than chunks, and no empty
 messages, so there are never more of them than words. The three passes over the texts read one shuffle.
 """
 
@@ -33,8 +33,8 @@ WINDOW_WORDS = 50
 #: Text bytes of the documents dealt to one chunk, about.
 CHUNK_BYTES = 8_000_000
 
-#: Text bytes for each range of hashes, about. Few ranges keep the messages few and long.
-RANGE_BYTES = 64_000_000
+#: Text bytes for each range of hashes, about. Fewer ranges mean fewer and longer messages, but more memory.
+RANGE_BYTES = 16_000_000
 
 _RESULT = "doc_id long, text string, n_words long, repeats array<struct<first_word: long, n_words: long>>"
 
@@ -130,13 +130,15 @@ def _probe(parts: int, block: int) -> Callable[[pa.Table], pa.Table]:
 def _hits(part: pa.Table) -> pa.Table:
     """Tell each chunk which of its runs equal an anchor and stand in another document as well."""
     anchors = np.unique(_unpacked(part["anchors"], np.uint32)[0])
-    probes, row = _unpacked(part["probes"], np.uint32)
-    known, place = _places(probes & np.uint32(0xFFFFFFFE), anchors)
-    probes, row = probes[known], row[known]
-    live = (np.bincount(place, 1 + (probes & 1), minlength=len(anchors)) > 1)[place]
-    cuts = np.searchsorted(row[live], np.arange(len(part) + 1))
-    answer = pa.table({"chunk": part["chunk"], "part": part["part"], "hits": _packed(_short(probes[live]), cuts)})
-    return answer.filter(pa.array(np.diff(cuts) > 0))
+    documents, places = np.zeros(len(anchors), np.int64), []
+    for message in part["probes"]:  # one at a time, as most probes equal no anchor
+        probes = np.frombuffer(message.as_buffer(), np.uint32)
+        known, place = _places(probes & np.uint32(0xFFFFFFFE), anchors)
+        np.add.at(documents, place, 1 + (probes[known] & 1).astype(np.int64))
+        places.append(place)
+    hits = [anchors[place[documents[place] > 1]].tobytes() for place in places]
+    answer = pa.table({"chunk": part["chunk"], "part": part["part"], "hits": pa.array(hits, pa.binary())})
+    return answer.filter(pa.array([len(found) > 0 for found in hits], pa.bool_()))
 
 
 def _extend(parts: int, window: int, block: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
