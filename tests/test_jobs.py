@@ -227,7 +227,7 @@ def test_model_properties(spark, sf001, scratch):
     after = {(r.side, r.id): r.features for r in
              recommend.model_factors(recommend.load_model(path)).collect()}
     assert before == after
-    # The tiered fast path equals scoring every unrated (user, movie) pair.
+    # The lists equal scoring every unrated (user, movie) pair.
     fast = {(r.userId, r.rank): (r.movieId, r.prediction)
             for r in recommend.recommend_unseen_model(model, cleaned, 10).collect()}
     users = model.userFactors.select(F.col("id").cast("bigint").alias("userId"))
