@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
@@ -23,6 +25,9 @@ LIKED_FROM = 4.0
 # rows that settings are compared on. What follows stays unseen.
 FIT_PERCENT, VALIDATION_PERCENT = 60, 80
 
+# Most ratings that one task holds while settings are compared: about 200 MB.
+BLOCK_RATINGS = 16_000_000
+
 TUNING_SCHEMA = ("rank int, regularisation double, validation_count bigint, "
                  "validation_rmse double, mean_rmse double, chosen boolean")
 
@@ -60,6 +65,11 @@ def evaluate_lists(model: ALSModel | None, train: DataFrame, test: DataFrame, n:
           for measure, by in (("precision", F.lit(n)), ("recall", F.col("liked")))])
 
 
+def blocks_side_by_side(ratings: int, fits: int, parallelism: int) -> int:
+    """Blocks for each of some fits that run at once and share the cluster's ``parallelism``."""
+    return max(ceil(parallelism / fits), ceil(ratings / BLOCK_RATINGS), 1)
+
+
 def tune_als(cleaned: DataFrame, ranks: Sequence[int] = (10, 20),
              reg_params: Sequence[float] = (0.01, 0.1, 0.3)) -> tuple[DataFrame, ALSModel | None]:
     """Compare settings by their error on validation rows, and refit the best one.
@@ -69,21 +79,30 @@ def tune_als(cleaned: DataFrame, ranks: Sequence[int] = (10, 20),
     error wins, ties by lower rank, then higher regularisation. Without
     validation rows that the fit rows can predict nothing is chosen, and the
     model is None.
+
+    The settings are fitted side by side, each in a few blocks. In every
+    iteration a user's factors go to each block with a movie of theirs, so
+    few blocks send far less than one block for every core of the cluster.
     """
     seen = materialize(cleaned.where(is_training(train_percent=VALIDATION_PERCENT)))
     in_fit = is_training(train_percent=FIT_PERCENT)
     fit, validation = seen.where(in_fit), seen.where(~in_fit)
-    mean = fit.agg(F.avg("rating")).first()[0]
+    mean, ratings = fit.agg(F.avg("rating"), F.count("*")).first()
     if mean is None:  # nothing to fit on
         rows = [(rank, reg_param, 0, None, None, False) for rank in ranks for reg_param in reg_params]
         return cleaned.sparkSession.createDataFrame(rows, TUNING_SCHEMA), None
     off = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))
-    rows = []
-    for rank in ranks:
-        for reg_param in reg_params:
-            scored = predict(train_als(fit, rank=rank, reg_param=reg_param), validation)
-            rows.append((rank, reg_param, *scored.agg(
-                F.count("*"), off(F.col("prediction").cast("double")), off(F.lit(mean))).first()))
+    settings = [(rank, reg_param) for rank in ranks for reg_param in reg_params]
+    blocks = blocks_side_by_side(ratings, len(settings), cleaned.sparkSession.sparkContext.defaultParallelism)
+
+    def measure(setting: tuple[int, float]) -> tuple:
+        rank, reg_param = setting
+        scored = predict(train_als(fit, rank=rank, reg_param=reg_param, blocks=blocks), validation)
+        return (rank, reg_param, *scored.agg(
+            F.count("*"), off(F.col("prediction").cast("double")), off(F.lit(mean))).first())
+
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        rows = list(pool.map(measure, settings))
     best = min((row for row in rows if row[3] is not None),
                key=lambda row: (row[3], row[0], -row[1]), default=None)
     table = cleaned.sparkSession.createDataFrame([(*row, row is best) for row in rows], TUNING_SCHEMA)

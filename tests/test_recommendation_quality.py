@@ -91,3 +91,18 @@ def test_text_files_become_tables_and_views(spark, scratch):
         ("ratings", 7, 1, 4.3, 100, None, None), ("ratings", 8, 3, float("nan"), None, None, None)]))
     tables = [spark.read.parquet(f"{scratch}/tables/{name}") for name in ("movies", "ratings")]
     assert query_views(*tables, "SELECT title, year FROM merged WHERE userId = 7").first() == ('"Amélie" (2001)', 2001)
+
+
+def test_settings_are_compared_in_few_blocks_side_by_side(log, monkeypatch):
+    blocks = []
+
+    def train(rows, blocks_=blocks, **settings):
+        blocks_.append(settings.get("blocks"))
+        return recommend.train_als(rows, **settings)
+
+    monkeypatch.setattr(evaluation, "train_als", train)
+    evaluation.tune_als(log)
+    few = evaluation.blocks_side_by_side(log.count(), 6, log.sparkSession.sparkContext.defaultParallelism)
+    assert blocks[:-1] == [few] * 6 and few < 10 and blocks[-1] is None
+    # Large logs get more blocks, so that no task holds too many ratings.
+    assert [evaluation.blocks_side_by_side(n, 6, 12) for n in (0, 32_000_000, 160_000_000)] == [2, 2, 10]
